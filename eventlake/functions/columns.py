@@ -65,7 +65,8 @@ def safe_ratio(num: Column | str, den: Column | str) -> Column:
 
 def money_thousandths(c: Column | str) -> Column:
     """A summed decimal amount divided by 1000, rounded half up to 2 places, as a double."""
-    return F.round(col_of(c) * F.lit(0.001).cast("decimal(4,3)"), 2).cast("double")
+    exact = col_of(c).cast("decimal(30,6)") * F.lit(0.001).cast("decimal(4,3)")
+    return F.round(exact, 2).cast("double")
 
 
 def zero_pad2(c: Column | str) -> Column:
