@@ -67,3 +67,13 @@ n AS (SELECT node_id, ts, lead(ts) OVER (PARTITION BY node_id ORDER BY ts) AS nx
 SELECT node_id, ts AS last_seen, nxt AS next_seen FROM n
 WHERE (nxt IS NOT NULL AND nxt > ts + INTERVAL 15 SECOND)
    OR (nxt IS NULL AND (SELECT max(ts) FROM b) > ts + INTERVAL 15 SECOND)"""
+
+CDN_TRAFFIC_UPSERT_SQL = f"""WITH d AS ({CDN_DOMAIN_TRAFFIC_SQL})
+SELECT time || '-' || domain AS id, time, domain, traffics FROM d"""
+
+CDN_OWNER_TRAFFIC_STORE_SQL = f"""WITH d AS ({CDN_OWNER_TRAFFIC_SQL})
+SELECT time || '-' || userid AS id, time, userid, domains, traffics FROM d"""
+
+STREAM_MINUTE_ARCHIVE_SQL = r"""
+SELECT strftime(arrival_ts, '%Y-%m-%d--%H%M') AS folder, value
+FROM (SELECT DISTINCT ON (topic_partition, record_offset) * FROM cdn_records)"""
