@@ -113,3 +113,14 @@ def hourly_requests(events: DataFrame) -> DataFrame:
         F.count_if(mode == 2).cast("bigint").alias("impressions"),
         F.count_if(mode == 3).cast("bigint").alias("clicks"),
     )
+
+
+def app_ctr(events: DataFrame) -> DataFrame:
+    """Per app and request day: effective impressions, effective clicks and click-through rate."""
+    mode = _c("requestmode")
+    effective = _c("iseffective") == 1
+    agg = events.groupBy("appname", F.col("reqdate").alias("report_day")).agg(
+        F.count_if((mode == 2) & effective).cast("bigint").alias("impressions"),
+        F.count_if((mode == 3) & effective).cast("bigint").alias("clicks"),
+    )
+    return agg.select("appname", "report_day", "impressions", "clicks", safe_ratio("clicks", "impressions").alias("ctr"))

@@ -300,6 +300,14 @@ def daily_metrics(visits_df: DataFrame) -> DataFrame:
     return agg.select("day", "pv", "uv", safe_ratio("pv", "uv").alias("avgdv"))
 
 
+def bounce_rate(visits_df: DataFrame) -> DataFrame:
+    """Per day of the session start: visits, one-page visits (bounces) and their share."""
+    agg = visits_df.groupBy(F.to_date("in_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if(F.col("page_visits") == 1).cast("bigint").alias("bounces")
+    )
+    return agg.select("day", "visits", "bounces", safe_ratio("bounces", "visits").alias("bounce_rate"))
+
+
 def entry_exit_pages(visits_df: DataFrame) -> DataFrame:
     """Per page: visits that entered on it and visits that left from it."""
     ends = visits_df.select(

@@ -80,6 +80,11 @@ def ad_hourly_requests(spark: SparkSession, folder: str) -> DataFrame:
     return R.hourly_requests(_events(spark, folder))
 
 
+def ad_app_ctr(spark: SparkSession, folder: str) -> DataFrame:
+    """Impressions, clicks and click-through rate per app and request day."""
+    return R.app_ctr(_events(spark, folder))
+
+
 def ad_region_count_job(
     spark: SparkSession,
     folder: str,

@@ -167,3 +167,12 @@ SELECT family, value, count(DISTINCT userid) AS users, CAST(sum(cnt) AS BIGINT)
 
 AD_PROFILE_UPSERT_SQL = f"""WITH d AS ({AD_TAG_DECODE_SQL})
 SELECT userid AS row_key, 'cf' AS column_family, family || '_' || value AS qualifier, CAST(cnt AS VARCHAR) AS value FROM d"""
+
+AD_APP_CTR_SQL = f"""WITH e AS ({AD_INGEST_SQL})
+SELECT appname, reqdate AS report_day,
+       count(*) FILTER (WHERE requestmode = 2 AND iseffective = 1) AS impressions,
+       count(*) FILTER (WHERE requestmode = 3 AND iseffective = 1) AS clicks,
+       CASE WHEN count(*) FILTER (WHERE requestmode = 2 AND iseffective = 1) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE requestmode = 3 AND iseffective = 1))
+                 / (count(*) FILTER (WHERE requestmode = 2 AND iseffective = 1)) END AS ctr
+FROM e GROUP BY 1, 2"""

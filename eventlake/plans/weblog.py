@@ -91,6 +91,11 @@ def weblog_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return cs.daily_metrics(cs.visits(_pageviews(spark, folder)))
 
 
+def weblog_bounce_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: visits, single-page visits and the bounce rate."""
+    return cs.bounce_rate(cs.visits(_pageviews(spark, folder)))
+
+
 def weblog_entry_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: visits entering and leaving on it."""
     return cs.entry_exit_pages(cs.visits(_pageviews(spark, folder)))
@@ -174,7 +179,9 @@ def weblog_traffic_report_job(spark: SparkSession, folder: str, database: str |
 def weblog_detail_job(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Replace the wide detail table, partitioned by day."""
     database = database or fresh_database(spark, "weblog")
-    return replace_table(cs.detail(_hits(spark, folder)), f"{database}.detail", partition_by=["datestr"])
+    detail = cs.detail(_hits(spark, folder))
+    written = replace_table(detail, f"{database}.detail", partition_by=["datestr"])
+    return written.select(*detail.columns)
 
 
 def weblog_materialize(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:

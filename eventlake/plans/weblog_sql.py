@@ -152,3 +152,8 @@ SELECT daystr, hour, count(*) AS hits,
        count(*) FILTER (WHERE request IN (SELECT path FROM site_pages)) AS valid_hits,
        CAST(coalesce(sum(body_bytes_sent), 0) AS BIGINT) AS bytes
 FROM detail GROUP BY daystr, hour"""
+
+WEBLOG_BOUNCE_RATE_SQL = f"""WITH {HITS_CTE}, {VALID_CTE}, {PAGEVIEWS_CTE}, {VISITS_CTE}
+SELECT CAST(in_time AS DATE) AS day, count(*) AS visits, count(*) FILTER (WHERE page_visits = 1) AS bounces,
+       (count(*) FILTER (WHERE page_visits = 1)) / count(*) AS bounce_rate
+FROM visits GROUP BY 1"""

@@ -18,6 +18,7 @@ CASES = [
     ("ad_ingest", lambda: S.AD_INGEST_SQL),
     ("ad_region_report_daily", lambda: S.AD_REGION_REPORT_DAILY_SQL),
     ("ad_hourly_requests", lambda: S.AD_HOURLY_REQUESTS_SQL),
+    ("ad_app_ctr", lambda: S.AD_APP_CTR_SQL),
     ("ad_user_identity", lambda: S.AD_USER_IDENTITY_SQL),
     ("ad_event_tags", lambda: S.AD_EVENT_TAGS_SQL),
     ("ad_user_profiles", lambda: S.AD_USER_PROFILES_SQL),

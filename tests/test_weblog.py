@@ -25,6 +25,7 @@ CASES = [
     ("weblog_visit_depth", S.WEBLOG_VISIT_DEPTH_SQL),
     ("weblog_daily_metrics", S.WEBLOG_DAILY_METRICS_SQL),
     ("weblog_entry_pages", S.WEBLOG_ENTRY_PAGES_SQL),
+    ("weblog_bounce_rate", S.WEBLOG_BOUNCE_RATE_SQL),
     ("weblog_referrer_hosts", S.WEBLOG_REFERRER_HOSTS_SQL),
     ("weblog_referrer_parts", S.WEBLOG_REFERRER_PARTS_SQL),
     ("weblog_detail", S.WEBLOG_DETAIL_SQL),
