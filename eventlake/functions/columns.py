@@ -6,7 +6,7 @@ so it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
@@ -72,3 +72,15 @@ def money_thousandths(c: Column | str) -> Column:
 def zero_pad2(c: Column | str) -> Column:
     """Decimal text of an integer with a leading zero for 0 to 9 (123 stays 123)."""
     return F.format_string("%02d", col_of(c))
+
+
+def keep_parsed(df: DataFrame, ok: Column, columns: list[Column]) -> DataFrame:
+    """Select ``columns`` from the rows where ``ok`` holds, parsing each row once.
+
+    A plain filter after a parsing projection is pushed below it by the
+    optimizer, which then evaluates the parsing expressions (splits, date
+    parsing) again inside the filter. Exploding a zero-or-one element array
+    keeps the test and the values in one projection.
+    """
+    packed = F.when(ok, F.array(F.struct(*columns)))
+    return df.select(F.explode(packed).alias("_kept")).select("_kept.*")

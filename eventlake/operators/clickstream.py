@@ -127,7 +127,8 @@ def _sessionized(hits: DataFrame, gap_s: int, last_dwell_s: int, bucket_s: int)
     """Hits with ``session``, ``visit_step`` and ``page_staylong``.
 
     Pass 1 windows each ``(address, bucket)`` in hit order and finds the cuts
-    (gaps of ``gap_s`` or more) inside it. A per-bucket summary then decides,
+    (gaps of ``gap_s`` or more) inside it. A per-bucket summary, built from
+    the times alone, then decides,
     with a window over the buckets of an address, whether the bucket's first
     hit opens a session and, if not, which session it continues and how many
     steps that session already has. Joining the summary back on
@@ -139,10 +140,11 @@ def _sessionized(hits: DataFrame, gap_s: int, last_dwell_s: int, bucket_s: int)
     in_bucket = Window.partitionBy("remote_addr", "_bucket").orderBy(*order)
     upto_row = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    stamped = hits.withColumn("_ts", F.unix_seconds("time_local")).withColumn(
+        "_bucket", F.floor(F.col("_ts") / F.lit(bucket_s))
+    )
     pass1 = (
-        hits.withColumn("_ts", F.unix_seconds("time_local"))
-        .withColumn("_bucket", F.floor(F.col("_ts") / F.lit(bucket_s)))
-        .withColumn("_rn", F.row_number().over(in_bucket))
+        stamped.withColumn("_rn", F.row_number().over(in_bucket))
         .withColumn("_prev", F.lag("_ts").over(in_bucket))
         .withColumn("_next", F.lead("_ts").over(in_bucket))
         .withColumn("_cut", F.col("_prev").isNotNull() & ((ts - F.col("_prev")) >= gap))
@@ -150,7 +152,18 @@ def _sessionized(hits: DataFrame, gap_s: int, last_dwell_s: int, bucket_s: int)
         .withColumn("_cut_rn", F.max(F.when(F.col("_cut"), F.col("_rn"))).over(upto_row))
     )
 
-    buckets = pass1.groupBy("remote_addr", "_bucket").agg(
+    # Cuts depend on times only: the first of several hits with the same time
+    # is the one after the gap, and its position is one more than the number of
+    # earlier times, whatever the order among equal times. So the per-bucket
+    # summary needs only (address, bucket, time), a narrow shuffle.
+    by_time = Window.partitionBy("remote_addr", "_bucket").orderBy("_ts")
+    narrow = (
+        stamped.select("remote_addr", "_bucket", "_ts")
+        .withColumn("_rn", F.row_number().over(by_time))
+        .withColumn("_prev", F.lag("_ts").over(by_time))
+        .withColumn("_cut", F.col("_prev").isNotNull() & ((ts - F.col("_prev")) >= gap))
+    )
+    buckets = narrow.groupBy("remote_addr", "_bucket").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_ts").alias("_min"),
         F.max("_ts").alias("_max"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.columns import parse_long, parse_utc, rstrip
+from eventlake.functions.columns import keep_parsed, parse_long, parse_utc, rstrip
 
 DELAY_S = 10
 WINDOW_S = 60
@@ -37,21 +37,14 @@ def clean(records: DataFrame, level: str = "E", keep_arrival: bool = False) -> D
     batch or a streaming DataFrame alike.
     """
     f = F.split(rstrip(F.col("value"), "\t"), "\t", -1)
-    parsed = records.select(
-        *([F.col(c) for c in ("topic_partition", "record_offset")]),
-        *([F.col("arrival_ts")] if keep_arrival else []),
-        f.alias("_f"),
-    )
+    keys = ["topic_partition", "record_offset"] + (["arrival_ts"] if keep_arrival else [])
+    split = records.select(*keys, f.alias("_f"))
     g = F.col("_f")
-    typed = parsed.where((F.size(g) >= 7) & (F.get(g, 2) == level)).select(
-        "topic_partition",
-        "record_offset",
-        *(["arrival_ts"] if keep_arrival else []),
-        parse_utc(F.get(g, 3), "yyyy-MM-dd HH:mm:ss").alias("ts"),
-        F.get(g, 5).alias("domain"),
-        parse_long(F.get(g, 6)).alias("traffic"),
-    )
-    return typed.where(F.col("ts").isNotNull() & F.col("traffic").isNotNull())
+    ts = parse_utc(F.get(g, 3), "yyyy-MM-dd HH:mm:ss")
+    traffic = parse_long(F.get(g, 6))
+    ok = (F.size(g) >= 7) & (F.get(g, 2) == level) & ts.isNotNull() & traffic.isNotNull()
+    columns = [F.col(k) for k in keys] + [ts.alias("ts"), F.get(g, 5).alias("domain"), traffic.alias("traffic")]
+    return keep_parsed(split, ok, columns)
 
 
 def window_start(ts_col: str = "ts", window_s: int = WINDOW_S):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators import ad_reports as R
 from eventlake.operators import ad_tags as T
-from eventlake.session import fresh_database, fresh_dir, read_table, use_utc
+from eventlake.session import fresh_database, fresh_dir, read_lines, read_table, use_utc
 from eventlake.sinks.reports import append_report
 from eventlake.sinks.tables import upsert_parquet
 from eventlake.sources.ad_log import parse_ad_log, parse_tag_dictionary
@@ -24,7 +24,7 @@ CELL_KEY = ["row_key", "column_family", "qualifier"]
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return parse_ad_log(read_table(spark, folder, "ad_log"))
+    return parse_ad_log(read_lines(spark, folder, "ad_log"))
 
 
 def _dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,8 +183,7 @@ def ad_dictionary_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def ad_tag_decode(spark: SparkSession, folder: str) -> DataFrame:
     """User tag counts with device, network and carrier ids decoded."""
-    profiles = T.user_profiles(T.event_tags(_events(spark, folder)))
-    return T.decode_tags(profiles, _dictionary(spark, folder))
+    return T.decoded_profiles(T.event_tags(_events(spark, folder)), _dictionary(spark, folder))
 
 
 def ad_tag_popularity(spark: SparkSession, folder: str) -> DataFrame:

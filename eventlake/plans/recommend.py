@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators import recommend as M
-from eventlake.session import fresh_dir, read_table
+from eventlake.session import fresh_dir, read_lines, read_table
 from eventlake.sources.ratings import parse_items, parse_ratings, parse_users
 
 TRIAL_SCHEMA = "rank int, max_iter int, reg double, val_rmse double, chosen boolean, test_rmse double"
@@ -21,7 +21,7 @@ SEED = 0
 
 
 def _ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_ratings(read_table(spark, folder, "rating_lines"))
+    return parse_ratings(read_lines(spark, folder, "rating_lines"))
 
 
 def _items(spark: SparkSession, folder: str) -> DataFrame:

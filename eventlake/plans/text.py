@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators import text as X
-from eventlake.session import fresh_dir, read_table
+from eventlake.session import fresh_dir, materialize, read_lines
 
 TEXT_WORD_COUNT_SQL = r"""
 WITH l AS (SELECT unnest(string_split(regexp_replace(text, '\n$', ''), chr(10))) AS line FROM documents),
@@ -20,7 +20,7 @@ SELECT word, cnt, row_number() OVER (ORDER BY cnt DESC, word) AS rank FROM c ORD
 
 
 def _counts(spark: SparkSession, folder: str) -> DataFrame:
-    return X.word_count(read_table(spark, folder, "documents").select("text"))
+    return X.word_count(read_lines(spark, folder, "documents").select("text"))
 
 
 def text_word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,9 +28,14 @@ def text_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return _counts(spark, folder)
 
 
+def _stored_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts written once: ranking reads them twice (partition sizes, then rows)."""
+    return materialize(_counts(spark, folder), "word-counts")
+
+
 def text_word_rank(spark: SparkSession, folder: str) -> DataFrame:
     """All words ranked by descending count."""
-    return X.word_rank(_counts(spark, folder))
+    return X.word_rank(_stored_counts(spark, folder))
 
 
 def write_counts(counts: DataFrame, path: str) -> DataFrame:
@@ -46,6 +51,6 @@ def text_counts_write(spark: SparkSession, folder: str, path: str | None = None)
 
 def text_word_count_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Count words, write the lines in rank order, return the ranking."""
-    ranked = X.word_rank(_counts(spark, folder))
+    ranked = X.word_rank(_stored_counts(spark, folder))
     write_counts(ranked, path or fresh_dir(spark, "word-counts"))
     return ranked

@@ -9,19 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators import liveness as L
 from eventlake.operators import traffic as T
-from eventlake.session import read_table, use_utc
+from eventlake.session import materialize, read_lines, read_table, use_utc
 from eventlake.sinks.reports import read_jdbc
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, folder, "cdn_records")
+    return read_lines(spark, folder, "cdn_records")
 
 
 def _clean_with_arrival(spark: SparkSession, folder: str) -> DataFrame:
     return T.clean(T.distinct_records(_records(spark, folder)), keep_arrival=True)
 
 
+def _stored_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean events written once: the watermark reads them for block maxima,
+    running maxima and the final watermark."""
+    return materialize(_clean_with_arrival(spark, folder), "cdn-events")
+
+
 def _owners(spark: SparkSession, folder: str) -> DataFrame:
     return T.latest_owners(read_table(spark, folder, "domain_owners"))
 
@@ -33,12 +39,12 @@ def cdn_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdn_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Events still inside an open window when they arrive (10 s watermark)."""
-    return T.exact_watermark(_clean_with_arrival(spark, folder)).select(*T.EVENT_COLUMNS)
+    return T.exact_watermark(_stored_events(spark, folder)).select(*T.EVENT_COLUMNS)
 
 
 def cdn_domain_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic per closed minute window and domain."""
-    events = _clean_with_arrival(spark, folder)
+    events = _stored_events(spark, folder)
     return T.domain_traffic(T.exact_watermark(events), T.final_watermark(events))
 
 
@@ -60,7 +66,7 @@ def cdn_enrich_owner(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdn_owner_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic per closed minute window and owner, with the owner's domains."""
-    events = _clean_with_arrival(spark, folder)
+    events = _stored_events(spark, folder)
     kept = T.enrich_owner(T.exact_watermark(events), _owners(spark, folder))
     return T.owner_traffic(kept, T.final_watermark(events))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventlake.operators import clickstream as cs
 from eventlake.sinks import delimited
 from eventlake.sinks.tables import overwrite_partitions, replace_table
-from eventlake.session import fresh_database, fresh_dir, read_table, use_utc
+from eventlake.session import fresh_database, fresh_dir, materialize, read_lines, read_table, use_utc
 from eventlake.sources.access_log import parse_access_log
 
 DETAIL_ORDER = [
@@ -32,15 +32,24 @@ DETAIL_ORDER = [
 
 def _hits(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return parse_access_log(read_table(spark, folder, "access_log"))
+    return parse_access_log(read_lines(spark, folder, "access_log"))
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "site_pages")
 
 
+def _valid(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid hits, parsed once and written to the shared work folder.
+
+    Sessionizing reads them twice (all columns for the pageviews, three for
+    the per-bucket summary); reading typed columns beats parsing twice.
+    """
+    return materialize(cs.valid_hits(_hits(spark, folder), _pages(spark, folder)), "valid-hits")
+
+
 def _pageviews(spark: SparkSession, folder: str) -> DataFrame:
-    return cs.pageviews(cs.valid_hits(_hits(spark, folder), _pages(spark, folder)))
+    return cs.pageviews(_valid(spark, folder))
 
 
 # --------------------------------------------------------------------------- queries
@@ -58,7 +67,7 @@ def weblog_valid_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def weblog_sessionize(spark: SparkSession, folder: str) -> DataFrame:
     """Valid hits with their session id (30-minute inactivity gap)."""
-    return cs.sessionize(cs.valid_hits(_hits(spark, folder), _pages(spark, folder)))
+    return cs.sessionize(_valid(spark, folder))
 
 
 def weblog_pageviews(spark: SparkSession, folder: str) -> DataFrame:

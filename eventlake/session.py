@@ -45,3 +45,33 @@ def fresh_database(spark: SparkSession, prefix: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A few large unsplittable files (one Parquet row group each) would
+    otherwise parse in a handful of tasks. Inputs with enough splits are
+    returned unchanged, so large inputs never pay for the extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a raw-text table, spread over the cluster's cores when it has few splits."""
+    return spread(read_table(spark, folder, name))
+
+
+def materialize(df: DataFrame, prefix: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    Used where a plan reads the same expensive intermediate result twice:
+    later branches scan only the columns they need instead of recomputing it,
+    and a lost executor recomputes from these files, not from the raw input.
+    """
+    path = fresh_dir(df.sparkSession, prefix)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

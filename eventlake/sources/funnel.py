@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.columns import parse_int, parse_long
+from eventlake.functions.columns import keep_parsed, parse_int, parse_long
 
 
 def _trim_blank(c):
@@ -21,10 +21,12 @@ def parse_funnel_lines(lines: DataFrame, line_col: str = "line", funnel_col: str
     """
     parts = F.split(F.col(line_col), ",", -1)
     f = F.col("_f")
-    typed = lines.select(F.col(funnel_col).alias("funnel_id"), parts.alias("_f")).where(F.size(f) == 3).select(
-        "funnel_id",
-        parse_int(_trim_blank(F.get(f, 0))).alias("step"),
-        _trim_blank(F.get(f, 1)).alias("name"),
-        parse_long(_trim_blank(F.get(f, 2))).alias("pv"),
+    step = parse_int(_trim_blank(F.get(f, 0)))
+    pv = parse_long(_trim_blank(F.get(f, 2)))
+    split = lines.select(F.col(funnel_col).alias("funnel_id"), parts.alias("_f"))
+    ok = (F.size(f) == 3) & step.isNotNull() & pv.isNotNull()
+    return keep_parsed(
+        split,
+        ok,
+        [F.col("funnel_id"), step.alias("step"), _trim_blank(F.get(f, 1)).alias("name"), pv.alias("pv")],
     )
-    return typed.where(F.col("step").isNotNull() & F.col("pv").isNotNull())

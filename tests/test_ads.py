@@ -136,3 +136,12 @@ def test_identity_fallbacks(spark):
     lines = [_line({47: "aa:bb-cc"}), _line(), _line({61: "abc", 50: "zz"}), _line({72: "u9", 46: "1"})]
     ids = [r.userid for r in T.user_identity(parse_ad_log(spark.createDataFrame([(x,) for x in lines], "line string"))).collect()]
     assert ids == ["MAC:AABBCC", "UnKnown", "IMEIMD5:ABC", "u9"]
+
+
+def test_decoding_before_or_after_counting_agree(spark):
+    folder = data_dir("odd")
+    events = A._events(spark, folder)
+    book = A._dictionary(spark, folder)
+    after = T.decode_tags(T.user_profiles(T.event_tags(events)), book)
+    before = T.decoded_profiles(T.event_tags(events), book)
+    assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
