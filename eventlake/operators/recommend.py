@@ -157,8 +157,9 @@ def train_als(
 
 
 def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
-    """Scores for the pairs whose user and item both occur in training."""
-    return model.transform(pairs)
+    """Scores (as doubles) for the pairs whose user and item both occur in training."""
+    scored = model.transform(pairs)
+    return scored.withColumn("prediction", F.col("prediction").cast("double"))
 
 
 def error_metrics(predictions: DataFrame, truth: DataFrame, prediction_col: str = "prediction") -> DataFrame:

@@ -93,7 +93,9 @@ def upsert_parquet(
         staged = _stage(spark, old.unionByName(keyed.select(*existing.columns)))
     with dynamic_partition_overwrite(spark):
         staged.write.mode("overwrite").partitionBy(bucket_col).parquet(path)
-    return spark.read.parquet(path)
+    written = _read_if_exists(spark, path)
+    # An upsert of no rows into a new table leaves no files to read a schema from.
+    return written if written is not None else spark.createDataFrame([], keyed.schema)
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

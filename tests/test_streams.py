@@ -66,3 +66,27 @@ def test_stream_lines_and_archive(spark):
         "(SELECT DISTINCT ON (topic_partition, record_offset) * FROM cdn_records)",
     )
     assert_same(archived, expected)
+
+
+def test_streaming_heartbeat_expiry_with_a_late_beat(spark, tmp_path):
+    import datetime as dt
+
+    from eventlake.streaming import liveness as SL
+
+    t0 = dt.datetime(2024, 3, 1)
+
+    def beats(secs):
+        return [("a", t0 + dt.timedelta(seconds=s)) for s in secs]
+
+    # Three landed files; 38 arrives after 40 but within the 10 s lateness.
+    for i, rows in enumerate([beats([0, 15, 31, 40]), beats([38, 60, 100]), beats([130, 200])]):
+        spark.createDataFrame(rows, "node_id string, ts timestamp").coalesce(1).write.parquet(str(tmp_path / f"in/p{i}"))
+    stream = spark.readStream.schema("node_id string, ts timestamp").option("maxFilesPerTrigger", 1).parquet(
+        str(tmp_path / "in/*")
+    )
+    SL.start_heartbeat_expiry(spark, stream, str(tmp_path / "store"), str(tmp_path / "ckpt")).awaitTermination()
+    got = sorted((r.last_seen, r.next_seen) for r in SL.read_expiries(spark, str(tmp_path / "store")).collect())
+    def at(s):
+        return t0 + dt.timedelta(seconds=s)
+
+    assert got == [(at(15), at(31)), (at(40), at(60)), (at(60), at(100)), (at(100), at(130)), (at(130), None)]
