@@ -86,6 +86,7 @@ def test_streaming_heartbeat_expiry_with_a_late_beat(spark, tmp_path):
     )
     SL.start_heartbeat_expiry(spark, stream, str(tmp_path / "store"), str(tmp_path / "ckpt")).awaitTermination()
     got = sorted((r.last_seen, r.next_seen) for r in SL.read_expiries(spark, str(tmp_path / "store")).collect())
+
     def at(s):
         return t0 + dt.timedelta(seconds=s)
 

@@ -163,3 +163,24 @@ def test_reload_of_one_day_replaces_only_that_day(spark):
     one_day = hits.where(F.col("datestr") == "2024-03-05")
     table = W.preprocess(one_day, pages, f"{db}.hits")
     assert table.count() == hits.count()
+
+
+def test_sessions_do_not_depend_on_input_partitioning(spark):
+    folder = data_dir("odd")
+    valid = W.weblog_valid_hits(spark, folder)
+    base = cs.pageviews(valid)
+    for n in (1, 5, 17):
+        again = cs.pageviews(valid.repartition(n))
+        assert base.exceptAll(again).count() == 0 and again.exceptAll(base).count() == 0
+
+
+def test_pageview_laws(spark):
+    folder = data_dir("sf0.01")
+    pv = W.weblog_pageviews(spark, folder)
+    assert pv.count() == W.weblog_valid_hits(spark, folder).count()
+    steps = pv.groupBy("session").agg(F.count("*").alias("n"), F.max("visit_step").alias("m"),
+                                      F.countDistinct("visit_step").alias("d"))
+    assert steps.where("n != m OR d != n").count() == 0
+    visits = W.weblog_visits(spark, folder)
+    assert visits.agg(F.sum("page_visits")).collect()[0][0] == pv.count()
+    assert visits.where("in_time > out_time").count() == 0
