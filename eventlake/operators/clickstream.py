@@ -18,6 +18,9 @@ from eventlake.functions.columns import safe_ratio
 SESSION_GAP_S = 1800
 LAST_DWELL_S = 60
 BUCKET_S = 3600
+# Addresses with more hits than this are cut into HOT_BUCKET_S buckets instead.
+HOT_HITS = 1_000_000
+HOT_BUCKET_S = 60
 
 # Order of hits of one address: time first, then the other fields, so that the
 # order (and with it every step number) is fully determined. The day file
@@ -123,7 +126,34 @@ def valid_hits(hits: DataFrame, pages: DataFrame, max_status: int | None = None,
 # --------------------------------------------------------------------------- sessions
 
 
-def _sessionized(hits: DataFrame, gap_s: int, last_dwell_s: int, bucket_s: int) -> DataFrame:
+def _bucketed(hits: DataFrame, bucket_s: int, hot_hits: int, hot_bucket_s: int) -> DataFrame:
+    """Hits with ``_ts`` (epoch seconds) and ``_bucket``.
+
+    Buckets are ``bucket_s`` long, except for addresses with more than
+    ``hot_hits`` hits, whose buckets are ``hot_bucket_s`` long, so a crawler's
+    hits spread over many tasks. At most ``total hits / hot_hits`` addresses
+    can be hot, which bounds the broadcast list of them.
+    """
+    stamped = hits.withColumn("_ts", F.unix_seconds("time_local"))
+    hot = (
+        stamped.groupBy("remote_addr")
+        .agg(F.count(F.lit(1)).alias("_hits"))
+        .where(F.col("_hits") > F.lit(hot_hits))
+        .select("remote_addr", F.lit(True).alias("_hot"))
+    )
+    flagged = stamped.join(F.broadcast(hot), "remote_addr", "left")
+    size = F.when(F.col("_hot"), F.lit(hot_bucket_s)).otherwise(F.lit(bucket_s))
+    return flagged.withColumn("_bucket", F.floor(F.col("_ts") / size)).drop("_hot")
+
+
+def _sessionized(
+    hits: DataFrame,
+    gap_s: int,
+    last_dwell_s: int,
+    bucket_s: int,
+    hot_hits: int = HOT_HITS,
+    hot_bucket_s: int = HOT_BUCKET_S,
+) -> DataFrame:
     """Hits with ``session``, ``visit_step`` and ``page_staylong``.
 
     Pass 1 windows each ``(address, bucket)`` in hit order and finds the cuts
@@ -140,9 +170,7 @@ def _sessionized(hits: DataFrame, gap_s: int, last_dwell_s: int, bucket_s: int)
     in_bucket = Window.partitionBy("remote_addr", "_bucket").orderBy(*order)
     upto_row = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    stamped = hits.withColumn("_ts", F.unix_seconds("time_local")).withColumn(
-        "_bucket", F.floor(F.col("_ts") / F.lit(bucket_s))
-    )
+    stamped = _bucketed(hits, bucket_s, hot_hits, hot_bucket_s)
     pass1 = (
         stamped.withColumn("_rn", F.row_number().over(in_bucket))
         .withColumn("_prev", F.lag("_ts").over(in_bucket))
@@ -227,14 +255,18 @@ def _sessionized(hits: DataFrame, gap_s: int, last_dwell_s: int, bucket_s: int)
 
 
 def sessionize(
-    valid: DataFrame, gap_s: int = SESSION_GAP_S, bucket_s: int = BUCKET_S
+    valid: DataFrame,
+    gap_s: int = SESSION_GAP_S,
+    bucket_s: int = BUCKET_S,
+    hot_hits: int = HOT_HITS,
+    hot_bucket_s: int = HOT_BUCKET_S,
 ) -> DataFrame:
     """Valid hits with ``session`` = ``<address>#<epoch second of its first hit>``.
 
     Per address, in hit order, a gap of ``gap_s`` seconds or more starts a new
     session; sessions span the whole input, not one day.
     """
-    return _sessionized(valid, gap_s, LAST_DWELL_S, bucket_s).select(*SESSIONIZED_COLUMNS)
+    return _sessionized(valid, gap_s, LAST_DWELL_S, bucket_s, hot_hits, hot_bucket_s).select(*SESSIONIZED_COLUMNS)
 
 
 def pageviews(
@@ -242,13 +274,15 @@ def pageviews(
     gap_s: int = SESSION_GAP_S,
     last_dwell_s: int = LAST_DWELL_S,
     bucket_s: int = BUCKET_S,
+    hot_hits: int = HOT_HITS,
+    hot_bucket_s: int = HOT_BUCKET_S,
 ) -> DataFrame:
     """Valid hits as pageviews: 1-based ``visit_step`` and ``page_staylong``.
 
     The dwell is the whole seconds until the next hit of the same session,
     and ``last_dwell_s`` for a session's last hit.
     """
-    return _sessionized(valid, gap_s, last_dwell_s, bucket_s).select(*PAGEVIEW_COLUMNS)
+    return _sessionized(valid, gap_s, last_dwell_s, bucket_s, hot_hits, hot_bucket_s).select(*PAGEVIEW_COLUMNS)
 
 
 def visits(pageviews_df: DataFrame, with_datestr: bool = False) -> DataFrame:

@@ -9,7 +9,6 @@ wrote read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlake.operators import clickstream as cs
 from eventlake.sinks import delimited

@@ -46,6 +46,7 @@ def test_preview_is_ordered(spark):
 
 
 def _line(ip, t, page, status="200", size="512", ref='"http://example.org/s?id=7&q=x"'):
+    """A made-up access-log line for the tests (documentation address range)."""
     stamp = t.strftime("%d/%b/%Y:%H:%M:%S")
     return f'{ip} - ann [{stamp} +0000] "GET {page} HTTP/1.1" {status} {size} {ref} "Demo/1.0 (X11)"'
 
@@ -77,6 +78,8 @@ def test_bucketed_sessions_equal_plain_windows_on_odd_rows(spark):
     expected = duck(folder, S.WEBLOG_PAGEVIEWS_SQL)
     for bucket in (7, 600):
         assert_same(cs.pageviews(valid, bucket_s=bucket), expected)
+    # Busy addresses in fine buckets, the rest in whole days.
+    assert_same(cs.pageviews(valid, bucket_s=86400, hot_hits=20, hot_bucket_s=30), expected)
 
 
 def test_parser_edge_cases(spark):
