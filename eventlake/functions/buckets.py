@@ -1,0 +1,35 @@
+"""Time buckets that split busy keys finely.
+
+Per-key, time-ordered work (sessions, heartbeat gaps) is windowed per
+``(key, time bucket)`` so no task holds all rows of one key. Keys with more
+than ``hot_rows`` rows get ``hot_bucket_s``-second buckets, the rest
+``bucket_s``-second ones. Buckets only need to grow with time within a key,
+so mixing sizes across keys is safe. At most ``total rows / hot_rows`` keys
+can be hot, which bounds the broadcast list of them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_time_buckets(
+    df: DataFrame,
+    key: str,
+    seconds: Column,
+    bucket_s: int,
+    hot_rows: int,
+    hot_bucket_s: int,
+    name: str = "_bucket",
+) -> DataFrame:
+    """Add bucket column ``name`` computed from the epoch-seconds column expression ``seconds``."""
+    hot = (
+        df.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > F.lit(hot_rows))
+        .select(key, F.lit(True).alias("_hot"))
+    )
+    flagged = df.join(F.broadcast(hot), key, "left")
+    size = F.when(F.col("_hot"), F.lit(hot_bucket_s)).otherwise(F.lit(bucket_s))
+    return flagged.withColumn(name, F.floor(seconds / size)).drop("_hot")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlake.functions.buckets import with_time_buckets
 from eventlake.functions.columns import safe_ratio
 
 SESSION_GAP_S = 1800
@@ -126,26 +127,6 @@ def valid_hits(hits: DataFrame, pages: DataFrame, max_status: int | None = None,
 # --------------------------------------------------------------------------- sessions
 
 
-def _bucketed(hits: DataFrame, bucket_s: int, hot_hits: int, hot_bucket_s: int) -> DataFrame:
-    """Hits with ``_ts`` (epoch seconds) and ``_bucket``.
-
-    Buckets are ``bucket_s`` long, except for addresses with more than
-    ``hot_hits`` hits, whose buckets are ``hot_bucket_s`` long, so a crawler's
-    hits spread over many tasks. At most ``total hits / hot_hits`` addresses
-    can be hot, which bounds the broadcast list of them.
-    """
-    stamped = hits.withColumn("_ts", F.unix_seconds("time_local"))
-    hot = (
-        stamped.groupBy("remote_addr")
-        .agg(F.count(F.lit(1)).alias("_hits"))
-        .where(F.col("_hits") > F.lit(hot_hits))
-        .select("remote_addr", F.lit(True).alias("_hot"))
-    )
-    flagged = stamped.join(F.broadcast(hot), "remote_addr", "left")
-    size = F.when(F.col("_hot"), F.lit(hot_bucket_s)).otherwise(F.lit(bucket_s))
-    return flagged.withColumn("_bucket", F.floor(F.col("_ts") / size)).drop("_hot")
-
-
 def _sessionized(
     hits: DataFrame,
     gap_s: int,
@@ -170,7 +151,9 @@ def _sessionized(
     in_bucket = Window.partitionBy("remote_addr", "_bucket").orderBy(*order)
     upto_row = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    stamped = _bucketed(hits, bucket_s, hot_hits, hot_bucket_s)
+    stamped = with_time_buckets(
+        hits.withColumn("_ts", F.unix_seconds("time_local")), "remote_addr", ts, bucket_s, hot_hits, hot_bucket_s
+    )
     pass1 = (
         stamped.withColumn("_rn", F.row_number().over(in_bucket))
         .withColumn("_prev", F.lag("_ts").over(in_bucket))

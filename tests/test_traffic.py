@@ -13,6 +13,8 @@ from eventlake.plans import traffic_sql as S
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 
+SQL_EXPIRY = S.STREAM_HEARTBEAT_EXPIRY_SQL
+
 CASES = [
     ("cdn_clean", S.CDN_CLEAN_SQL),
     ("cdn_watermark", S.CDN_WATERMARK_SQL),
@@ -69,8 +71,18 @@ def test_heartbeat_boundaries(spark):
          ("a", t0 + dt.timedelta(seconds=31)), ("b", t0 + dt.timedelta(seconds=40))],
         "node_id string, ts timestamp",
     )
-    for bucket in (1, 3600):
-        got = sorted((r.node_id, r.last_seen, r.next_seen) for r in L.expiries(beats, bucket_s=bucket).collect())
+    for bucket, hot in ((1, 10**6), (3600, 10**6), (86400, 2)):
+        got = sorted(
+            (r.node_id, r.last_seen, r.next_seen)
+            for r in L.expiries(beats, bucket_s=bucket, hot_beats=hot, hot_bucket_s=7).collect()
+        )
         assert got == [("a", t0 + dt.timedelta(seconds=15), t0 + dt.timedelta(seconds=31))]
     alive = {r.node_id: r.alive for r in L.last_seen(beats, t0 + dt.timedelta(seconds=47)).collect()}
     assert alive == {"a": False, "b": True}
+
+
+def test_heartbeat_buckets_do_not_change_the_result(spark):
+    folder = data_dir("odd")
+    beats = spark.read.parquet(folder + "/node_beats.parquet")
+    expected = duck(folder, SQL_EXPIRY)
+    assert_same(L.expiries(beats, bucket_s=86400, hot_beats=20, hot_bucket_s=13), expected)
