@@ -139,11 +139,11 @@ def _sessionized(
 
     Pass 1 windows each ``(address, bucket)`` in hit order and finds the cuts
     (gaps of ``gap_s`` or more) inside it. A per-bucket summary, built from
-    the times alone, then decides,
-    with a window over the buckets of an address, whether the bucket's first
-    hit opens a session and, if not, which session it continues and how many
-    steps that session already has. Joining the summary back on
-    ``(address, bucket)`` reuses the partitioning of pass 1.
+    the times alone, then decides with a window over the buckets of an
+    address (one row per bucket) whether the bucket's first hit opens a
+    session and, if not, which session it continues and how many steps that
+    session already has. Joining the summary back on ``(address, bucket)``
+    reuses the partitioning of pass 1.
     """
     gap = F.lit(gap_s)
     ts = F.col("_ts")
