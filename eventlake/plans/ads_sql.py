@@ -176,3 +176,14 @@ SELECT appname, reqdate AS report_day,
             ELSE (count(*) FILTER (WHERE requestmode = 3 AND iseffective = 1))
                  / (count(*) FILTER (WHERE requestmode = 2 AND iseffective = 1)) END AS ctr
 FROM e GROUP BY 1, 2"""
+
+# The report queries stamp their rows with the run date (counts) or the day
+# before (report) unless a date is given.
+AD_REGION_COUNTS_SQL = region_counts_sql("1970-01-01").replace("DATE '1970-01-01'", "current_date")
+
+AD_REGION_REPORT_SQL = region_report_sql("1970-01-01").replace("DATE '1970-01-01'", "CAST(current_date - 1 AS DATE)")
+
+AD_REGION_RATES_SQL = f"""WITH r AS ({AD_REGION_REPORT_SQL})
+SELECT *, CASE WHEN tpi_bid_num = 0 THEN NULL ELSE win_bid_num / tpi_bid_num END AS win_rate,
+       CASE WHEN show_ad_master_num = 0 THEN NULL ELSE click_ad_master_num / show_ad_master_num END AS ctr
+FROM r"""

@@ -47,6 +47,25 @@ def test_dated_reports(spark, scale):
         assert r.ctr is None if r.show_ad_master_num == 0 else r.ctr == r.click_ad_master_num / r.show_ad_master_num
 
 
+def test_default_dates_match_sql(spark):
+    folder = data_dir("odd")
+    assert_same(A.ad_region_counts(spark, folder), duck(folder, S.AD_REGION_COUNTS_SQL))
+    assert_same(A.ad_region_rates(spark, folder), duck(folder, S.AD_REGION_RATES_SQL))
+
+
+def test_report_thresholds(spark):
+    # Made-up billed, won bids around the provider and order/creative thresholds.
+    def bid(provider, order, creative, win="100.5", pay="2000.004"):
+        return _line({4: provider, 2: order, 3: creative, 30: "1", 31: "1", 39: "1", 42: "1", 41: win, 75: pay})
+
+    rows = [bid("99999", "200000", "200000"), bid("100000", "200000", "200000"),
+            bid("100000", "199999", "200000"), bid("100000", "200000", "199999"), bid("100000", "0", "200000")]
+    events = parse_ad_log(spark.createDataFrame([(x,) for x in rows], "line string"))
+    r = R.region_report(events, DAY).collect()[0]
+    assert (r.tpi_bid_num, r.win_bid_num) == (3, 4)
+    assert r.dsp_ad_xf == round(100.5 / 1000, 2) and r.dsp_ad_cost == 2.0
+
+
 def test_measures_are_all_exercised(spark):
     report = A.ad_region_report(spark, data_dir("sf0.01"), DAY)
     totals = report.groupBy().sum(*R.REPORT_MEASURES).collect()[0]
