@@ -187,3 +187,28 @@ AD_REGION_RATES_SQL = f"""WITH r AS ({AD_REGION_REPORT_SQL})
 SELECT *, CASE WHEN tpi_bid_num = 0 THEN NULL ELSE win_bid_num / tpi_bid_num END AS win_rate,
        CASE WHEN show_ad_master_num = 0 THEN NULL ELSE click_ad_master_num / show_ad_master_num END AS ctr
 FROM r"""
+
+_EVENTS = f"WITH e AS ({AD_INGEST_SQL})"
+
+AD_TAG_SLOT_SQL = f"""{_EVENTS}
+SELECT sessionid, 'LC_' || CASE WHEN adspacetype BETWEEN 0 AND 9 THEN '0' ELSE '' END || CAST(adspacetype AS VARCHAR) AS tag FROM e"""
+
+AD_TAG_APP_SQL = f"{_EVENTS} SELECT sessionid, 'APP_' || appname AS tag FROM e"
+
+AD_TAG_CHANNEL_SQL = f"{_EVENTS} SELECT sessionid, 'CN_' || channelid AS tag FROM e"
+
+AD_TAG_DEVICE_SQL = f"""{_EVENTS}
+SELECT sessionid, 'DEVICE_' || CAST(client AS VARCHAR) AS tag FROM e
+UNION ALL SELECT sessionid, 'NET_' || CAST(networkmannerid AS VARCHAR) FROM e
+UNION ALL SELECT sessionid, 'ISP_' || CAST(ispid AS VARCHAR) FROM e"""
+
+AD_TAG_KEYWORD_SQL = f"""{_EVENTS}, n AS (SELECT row_number() OVER () AS ev, * FROM e)
+SELECT sessionid, tag FROM (
+  SELECT DISTINCT ev, sessionid, 'KW_' || k AS tag
+  FROM (SELECT ev, sessionid, unnest(string_split(keywords, '|')) AS k FROM n)
+  WHERE length(k) BETWEEN 3 AND 8
+)"""
+
+AD_TAG_AREA_SQL = f"""{_EVENTS}
+SELECT sessionid, 'ZP_' || provincename AS tag FROM e
+UNION ALL SELECT sessionid, 'ZC_' || cityname FROM e"""

@@ -19,6 +19,10 @@ TEXT_WORD_RANK_SQL = f"""WITH c AS ({TEXT_WORD_COUNT_SQL})
 SELECT word, cnt, row_number() OVER (ORDER BY cnt DESC, word) AS rank FROM c ORDER BY rank"""
 
 
+TEXT_COUNTS_WRITE_SQL = f"""WITH c AS ({TEXT_WORD_COUNT_SQL})
+SELECT '(' || word || ',' || CAST(cnt AS VARCHAR) || ')' AS value FROM c"""
+
+
 def _counts(spark: SparkSession, folder: str) -> DataFrame:
     return X.word_count(read_lines(spark, folder, "documents").select("text"))
 
@@ -40,8 +44,8 @@ def text_word_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_counts(counts: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with ``(word,count)`` lines and read them back."""
-    X.count_lines(counts).write.mode("overwrite").text(path)
-    return counts.sparkSession.read.text(path)
+    X.count_lines(counts).write.mode("overwrite").option("lineSep", "\n").text(path)
+    return counts.sparkSession.read.option("lineSep", "\n").text(path)
 
 
 def text_counts_write(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

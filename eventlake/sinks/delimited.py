@@ -31,7 +31,7 @@ def _to_text(field: T.StructField) -> F.Column:
 def write_delimited(df: DataFrame, path: str) -> None:
     """Write ``df`` as \\001-delimited text lines under ``path`` (replaced)."""
     line = F.concat_ws(SEP, *[_to_text(f) for f in df.schema.fields])
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
 def _from_text(c: F.Column, dtype: T.DataType) -> F.Column:
@@ -46,7 +46,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """Read \\001-delimited lines with ``schema``; lines with the wrong field count are skipped."""
     n = len(schema.fields)
     parts = F.split(F.col("value"), SEP, -1)
-    rows = spark.read.text(path).select(parts.alias("_f")).where(F.size("_f") == n)
+    rows = spark.read.option("lineSep", "\n").text(path).select(parts.alias("_f")).where(F.size("_f") == n)
     cols = []
     for i, f in enumerate(schema.fields):
         raw = F.get(F.col("_f"), i)

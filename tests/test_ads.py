@@ -20,6 +20,12 @@ CASES = [
     ("ad_hourly_requests", lambda: S.AD_HOURLY_REQUESTS_SQL),
     ("ad_app_ctr", lambda: S.AD_APP_CTR_SQL),
     ("ad_user_identity", lambda: S.AD_USER_IDENTITY_SQL),
+    ("ad_tag_slot", lambda: S.AD_TAG_SLOT_SQL),
+    ("ad_tag_app", lambda: S.AD_TAG_APP_SQL),
+    ("ad_tag_channel", lambda: S.AD_TAG_CHANNEL_SQL),
+    ("ad_tag_device", lambda: S.AD_TAG_DEVICE_SQL),
+    ("ad_tag_keyword", lambda: S.AD_TAG_KEYWORD_SQL),
+    ("ad_tag_area", lambda: S.AD_TAG_AREA_SQL),
     ("ad_event_tags", lambda: S.AD_EVENT_TAGS_SQL),
     ("ad_user_profiles", lambda: S.AD_USER_PROFILES_SQL),
     ("ad_dictionary_ingest", lambda: S.AD_DICTIONARY_INGEST_SQL),

@@ -17,6 +17,11 @@ def test_counts_and_rank_match_sql(spark, scale):
     assert_same(P.text_word_rank(spark, folder), duck(folder, P.TEXT_WORD_RANK_SQL), ordered=True)
 
 
+def test_count_lines_match_sql(spark, tmp_path):
+    folder = data_dir("odd")
+    assert_same(P.text_counts_write(spark, folder, str(tmp_path / "lines")), duck(folder, P.TEXT_COUNTS_WRITE_SQL))
+
+
 def test_tokens_of_odd_lines(spark):
     docs = spark.createDataFrame([("a  b a \n\n   \nx\ty",), ("tail\n",)], "text string")
     got = {r.word: r.cnt for r in X.word_count(docs).collect()}
@@ -32,10 +37,10 @@ def test_rank_is_global_over_many_partitions(spark):
 
 
 def test_written_lines(spark, tmp_path):
-    counts = spark.createDataFrame([("a", 2), ("", 1), ("x,(y)", 3)], "word string, cnt bigint")
+    counts = spark.createDataFrame([("a", 2), ("", 1), ("x,(y)", 3), ("cr\r", 1)], "word string, cnt bigint")
     P.write_counts(counts, str(tmp_path / "out"))
     back = P.write_counts(counts, str(tmp_path / "out"))
-    assert sorted(r.value for r in back.collect()) == sorted(["(a,2)", "(,1)", "(x,(y),3)"])
+    assert sorted(r.value for r in back.collect()) == sorted(["(a,2)", "(,1)", "(x,(y),3)", "(cr\r,1)"])
     job = P.text_word_count_job(spark, data_dir("sf0.001"), str(tmp_path / "job"))
     lines = [r.value for r in spark.read.text(str(tmp_path / "job")).collect()]
     assert len(lines) == job.count()
