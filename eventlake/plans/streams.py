@@ -79,4 +79,4 @@ def stream_minute_archive(
     path = path or fresh_dir(spark, "minute-archive")
     checkpoint = checkpoint or fresh_dir(spark, "minute-archive-checkpoint")
     archive.start_minute_archive(deduplicated(_records(spark, folder)), path, checkpoint, time_col).awaitTermination()
-    return spark.read.text(path).select("folder", "value")
+    return spark.read.option("lineSep", "\n").text(path).select("folder", "value")

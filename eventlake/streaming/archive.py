@@ -27,6 +27,7 @@ def start_minute_archive(
     lines = records.select("value", F.date_format(moment, FOLDER_PATTERN).alias("folder"))
     writer = (
         lines.writeStream.format("text")
+        .option("lineSep", "\n")
         .partitionBy("folder")
         .option("path", path)
         .option("checkpointLocation", checkpoint)

@@ -33,18 +33,35 @@ from eventlake.sinks.tables import upsert_parquet
 OPEN_SCHEMA = "_start timestamp, key string, traffics bigint, domains array<string>"
 
 
+META_SCHEMA = "max_ts timestamp"
+
+
 def _read_state(spark: SparkSession, state_dir: str, batch_id: int):
-    """(highest event time, open windows) left by the latest batch before ``batch_id``."""
+    """(highest event time, open windows) left by the latest batch before ``batch_id``.
+
+    Executed micro-batches have consecutive ids and each writes its state
+    before the next one starts, so the version of ``batch_id - 1`` is read
+    directly; listing all versions is only the fallback.
+    """
+    empty = spark.createDataFrame([], OPEN_SCHEMA)
+    if batch_id == 0:
+        return None, empty
+    previous = batch_id - 1
     try:
-        meta = spark.read.parquet(f"{state_dir}/meta").where(F.col("batch") < batch_id)
+        rows = spark.read.schema(META_SCHEMA).parquet(f"{state_dir}/meta/batch={previous}").collect()
     except AnalysisException:
-        return None, spark.createDataFrame([], OPEN_SCHEMA)
-    last = meta.orderBy(F.col("batch").desc()).limit(1).collect()
-    if not last:
-        return None, spark.createDataFrame([], OPEN_SCHEMA)
-    row = last[0]
-    open_windows = spark.read.schema(OPEN_SCHEMA).parquet(f"{state_dir}/open/batch={row['batch']}")
-    return row["max_ts"], open_windows
+        rows = []
+    if not rows:
+        try:
+            meta = spark.read.parquet(f"{state_dir}/meta").where(F.col("batch") < batch_id)
+        except AnalysisException:
+            return None, empty
+        last = meta.orderBy(F.col("batch").desc()).limit(1).collect()
+        if not last:
+            return None, empty
+        previous, rows = last[0]["batch"], last
+    open_windows = spark.read.schema(OPEN_SCHEMA).parquet(f"{state_dir}/open/batch={previous}")
+    return rows[0]["max_ts"], open_windows
 
 
 def _process(
