@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.operators import traffic as T
 from eventlake.session import fresh_dir, read_table, use_utc
 from eventlake.streaming import archive, cdn
 from eventlake.streaming.sources import deduplicated, record_stream
@@ -31,7 +30,7 @@ def run_domain_job(spark: SparkSession, records: DataFrame, store: str, checkpoi
 
 def run_owner_job(spark: SparkSession, records: DataFrame, owners: DataFrame, store: str, checkpoint: str) -> DataFrame:
     """Run the per-owner traffic job to the end of the available input."""
-    query = cdn.start_traffic_job(spark, records, store, checkpoint, key="userid", owners=T.latest_owners(owners))
+    query = cdn.start_traffic_job(spark, records, store, checkpoint, key="userid", owners=owners)
     query.awaitTermination()
     return cdn.read_store(spark, store, "userid", with_domains=True)
 

@@ -138,14 +138,18 @@ def start_traffic_job(
 ) -> StreamingQuery:
     """Start the per-minute traffic job on a record stream.
 
-    ``key`` is ``domain`` or, with ``owners`` (read once, at start), ``userid``.
+    ``key`` is ``domain`` or, with ``owners`` (the ``id, user_id, domain``
+    table, read once at start; the highest id per domain wins), ``userid``.
     Results are upserted into the Parquet store at ``store`` under the id
     ``<time>-<key>``; ``checkpoint`` holds the query progress and window state.
     """
     from eventlake.streaming.sources import deduplicated
 
     events = T.clean(deduplicated(records, dedupe_within), keep_arrival=True)
-    static_owners = owners.persist(StorageLevel.MEMORY_AND_DISK) if owners is not None else None
+    static_owners = None
+    if owners is not None:
+        # One owner per domain (the latest assignment), loaded once when the job starts.
+        static_owners = T.latest_owners(owners).persist(StorageLevel.MEMORY_AND_DISK)
     state_dir = f"{checkpoint}/window_state"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
