@@ -18,7 +18,11 @@ def work_root(spark: SparkSession) -> str:
     Uses the cluster's ``spark.checkpoint.dir``. Only when that is unset does
     it set one under the SQL warehouse, which is shared storage on a cluster.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a client session without a SparkContext (Spark Connect)
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        return (configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_eventlake_work").rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
@@ -54,8 +58,12 @@ def spread(df: DataFrame) -> DataFrame:
     otherwise parse in a handful of tasks. Inputs with enough splits are
     returned unchanged, so large inputs never pay for the extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a client session without a SparkContext (Spark Connect)
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
