@@ -91,3 +91,16 @@ def test_streaming_heartbeat_expiry_with_a_late_beat(spark, tmp_path):
         return t0 + dt.timedelta(seconds=s)
 
     assert got == [(at(15), at(31)), (at(40), at(60)), (at(60), at(100)), (at(100), at(130)), (at(130), None)]
+
+
+def test_redelivered_records_count_once(spark, tmp_path):
+    folder = data_dir("odd")
+    recs = spark.read.parquet(os.path.join(folder, "cdn_records.parquet"))
+    landing = tmp_path / "landing"
+    recs.coalesce(1).write.parquet(str(landing / "part-001"))
+    # The same records delivered a second time, in a later file and micro-batch.
+    recs.limit(500).coalesce(1).write.parquet(str(landing / "part-002"))
+    records = record_stream(spark, "parquet", path=str(landing) + "/*", max_files_per_trigger=1)
+    store, checkpoint = str(tmp_path / "store"), str(tmp_path / "ckpt")
+    cdn.start_traffic_job(spark, records, store, checkpoint).awaitTermination()
+    assert_same(cdn.read_store(spark, store).drop("id"), duck(folder, SQL.CDN_DOMAIN_TRAFFIC_SQL))
