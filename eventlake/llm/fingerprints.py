@@ -179,7 +179,7 @@ def with_next(docs: DataFrame, key: str, text: str) -> DataFrame:
     edges = rows.agg(F.percentile_approx("_key", F.array(*[F.lit(i / RANGES) for i in range(1, RANGES)]), 20 * RANGES)).first()[0] or []
     cuts = [-math.inf, *sorted({float(e) for e in edges}), math.inf]
     dealer = Bucketizer(splits=cuts if len(cuts) > 2 else [-math.inf, 0.0, math.inf], inputCol="_id", outputCol="_at", handleInvalid="keep")
-    placed = dealer.transform(rows.withColumn("_id", F.col("_key").cast("double"))).withColumn("_range", F.col("_at").cast("int")).drop("_id", "_at")
+    placed = dealer.transform(rows.withColumn("_id", F.col("_key").cast("double"))).withColumn("_range", F.coalesce("_at", F.lit(len(cuts))).cast("int")).drop("_id", "_at")
     text_id = F.xxhash64("_text")
     least = placed.groupBy("_range").agg(F.min(F.struct("_key", text_id.alias("h"))).alias("first")).orderBy("_range").collect()
     if not least:
