@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -20,12 +20,12 @@ def col_of(c: Column | str) -> Column:
 def rstrip(c: Column | str, chars: str = " ") -> Column:
     """Remove trailing characters from the set ``chars``."""
     cls = "".join("\\" + ch if ch in "\\]^-[" else ch for ch in chars)
-    return F.regexp_replace(col_of(c), f"[{cls}]+$", "")
+    return F.regexp_replace(col_of(c), f"[{cls}]+\\z", "")
 
 
 def strip_ws(c: Column | str) -> Column:
     """Remove surrounding white space, carriage returns included."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(col_of(c), r"^\s+|\s+\z", "")
 
 
 def parse_int(c: Column | str) -> Column:
@@ -65,8 +65,7 @@ def safe_ratio(num: Column | str, den: Column | str) -> Column:
 
 def money_thousandths(c: Column | str) -> Column:
     """A summed decimal amount divided by 1000, rounded half up to 2 places, as a double."""
-    exact = col_of(c).cast("decimal(30,6)") * F.lit(0.001).cast("decimal(4,3)")
-    return F.round(exact, 2).cast("double")
+    return F.round(col_of(c), -1).cast("double") / 1000
 
 
 def zero_pad2(c: Column | str) -> Column:

@@ -2,7 +2,8 @@
 
 ``Window.orderBy`` with no partitioning moves every row into one task. Here
 the rows are range-partitioned by a distributed sort, numbered within each
-partition, and shifted by the sizes of the partitions before them. The
+partition, and shifted by the sizes of the partitions before them. The sorted
+rows are stored once, so all steps see the same partitions. The
 offset table has one row per partition, so broadcasting it is bounded by
 the partition count, not the data.
 """
@@ -12,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlake.session import materialize
+
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add the 1-based position of each row in ``order`` (which must be total)."""
-    tagged = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    tagged = materialize(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()), "sorted")
     local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

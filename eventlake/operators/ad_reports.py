@@ -16,7 +16,8 @@ from eventlake.functions.columns import money_thousandths, safe_ratio
 
 RTB_PROVIDER_MIN = 100000
 DSP_ID_MIN = 200000
-MONEY = "decimal(20,6)"
+#: Prices beyond it fail the job; a sum of them has ten more digits.
+MONEY = "decimal(28,9)"
 
 REPORT_MEASURES = [
     "orginal_req",
@@ -48,7 +49,7 @@ def _measures() -> list[Column]:
         return F.count_if(cond).cast("bigint").alias(name)
 
     def spend(col: str, name: str) -> Column:
-        total = F.coalesce(F.sum(F.when(dsp, _c(col).try_cast(MONEY))), F.lit(0).cast(MONEY))
+        total = F.coalesce(F.sum(F.when(dsp, _c(col).cast(MONEY))), F.lit(0).cast(MONEY))
         return money_thousandths(total).alias(name)
 
     return [
@@ -124,3 +125,17 @@ def app_ctr(events: DataFrame) -> DataFrame:
         F.count_if((mode == 3) & effective).cast("bigint").alias("clicks"),
     )
     return agg.select("appname", "report_day", "impressions", "clicks", safe_ratio("clicks", "impressions").alias("ctr"))
+
+
+def reach_by_frequency(events: DataFrame) -> DataFrame:
+    """Per advertiser and number of impressions: users who saw that many, and how many of them clicked.
+
+    ``events`` need the resolved ``user``. Users are first summed up per
+    advertiser, then counted by their number of impressions.
+    """
+    effective = events.where("iseffective = 1 AND requestmode IN (2, 3)")
+    users = effective.groupBy("advertisersid", "user").agg(
+        F.count_if(F.col("requestmode") == 2).alias("exposures"), F.max(F.col("requestmode") == 3).alias("clicked")
+    )
+    reach = users.where("exposures > 0").groupBy("advertisersid", "exposures").agg(F.count("*").alias("users"), F.count_if("clicked").alias("clickers"))
+    return reach.withColumn("click_share", safe_ratio("clickers", "users"))

@@ -299,6 +299,17 @@ def visits(pageviews_df: DataFrame, with_datestr: bool = False) -> DataFrame:
 # --------------------------------------------------------------------------- metrics
 
 
+def page_transitions(views: DataFrame) -> DataFrame:
+    """``(page, next_page, transitions)`` over consecutive pageviews of a session.
+
+    Each pageview meets the one before it by session and step, so no session
+    is sorted again.
+    """
+    later = views.select("session", (F.col("visit_step") - 1).alias("visit_step"), F.col("request").alias("next_page"))
+    steps = views.select("session", "visit_step", F.col("request").alias("page")).join(later, ["session", "visit_step"])
+    return steps.groupBy("page", "next_page").agg(F.count("*").alias("transitions"))
+
+
 def pageview_count(pageviews_df: DataFrame) -> DataFrame:
     """Total pageviews as one row ``pv``."""
     return pageviews_df.agg(F.count(F.lit(1)).alias("pv"))
@@ -366,7 +377,7 @@ def referrer_hosts(visits_df: DataFrame) -> DataFrame:
 
 def unquote(c: Column) -> Column:
     """Drop one leading and one trailing double quote."""
-    return F.regexp_replace(F.regexp_replace(c, '^"', ""), '"$', "")
+    return F.regexp_replace(F.regexp_replace(c, '^"', ""), '"\\z', "")
 
 
 def referrer_part_columns(r: Column) -> dict[str, Column]:
@@ -376,7 +387,7 @@ def referrer_part_columns(r: Column) -> dict[str, Column]:
     Pipes and other odd characters are kept as text.
     """
     absolute = r.rlike(r"^(?i)(https?|ftp)://")
-    rest = F.regexp_extract(r, r"^[A-Za-z]+://(.*)$", 1)
+    rest = F.regexp_extract(r, r"(?s)^[A-Za-z]+://(.*)\z", 1)
     host = F.regexp_extract(rest, r"^([^/?#]*)", 1)
     path = F.regexp_extract(rest, r"^[^/?#]*(/[^?#]*)?", 1)
     has_query = rest.contains("?")

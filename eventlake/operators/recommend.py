@@ -2,13 +2,14 @@
 
 Everything but model fitting is DataFrame work: splits are pure functions of
 each row (no shuffle), summaries and top-k lists are partially aggregated
-groupings, and recommendations ask the fitted model for exactly as many
-candidates as can be needed, then drop rated items with an anti join.
+groupings, and recommendations ask the fitted model for short lists, and for
+longer ones only where these do not settle the result.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from eventlake.session import materialize
+
 RATING_COLUMNS = ["user", "item", "rating"]
 HASH_RANGE = 1_000_000
 
@@ -182,9 +185,9 @@ def false_positives(scored: DataFrame, low: float = 1, high: float = 4, predicti
 
 
 def rmse(model: ALSModel, truth: DataFrame) -> float | None:
-    """RMSE of the model over the truth rows it can score."""
-    row = error_metrics(predict(model, truth.select(*RATING_COLUMNS)), truth).collect()[0]
-    return row["rmse"]
+    """RMSE of the model over the truth rows it can score; a pair rated twice counts twice."""
+    err = F.col("rating") - F.col("prediction")
+    return predict(model, truth.select(*RATING_COLUMNS)).agg(F.sqrt(F.avg(err * err))).first()[0]
 
 
 DEFAULT_GRID = {"rank": [8, 12], "max_iter": [10, 20], "reg": [0.1, 0.01]}
@@ -247,36 +250,44 @@ def _ranked(recs: DataFrame, k: int) -> DataFrame:
     return recs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def _best_items(model: ALSModel, users: DataFrame, k: int, eligible: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``k`` best ``eligible`` items per user, ties to the smaller item.
+
+    The model's own lists are short and cut ties anywhere. Users whose list
+    leaves fewer than ``k`` items, or ends on the score of the last one, are
+    asked again for a list four times as long, until it holds every item.
+    """
+    items, size, done = model.itemFactors.count(), 2 * k, None
+    users = users.select("user").distinct()
+    while True:
+        lists = model.recommendForUserSubset(users, min(size, items)).select("user", F.inline("recommendations"))
+        flat = materialize(lists.select("user", "item", F.col("rating").cast("double").alias("score")), "recommended")
+        ranked = materialize(_ranked(eligible(flat), k), "ranked")
+        ends = flat.groupBy("user").agg(F.min("score").alias("_end"))
+        found = ranked.groupBy("user").agg(F.min("score").alias("_last"), F.count("*").alias("_n"))
+        unsure = ends.join(found, "user", "left").where("_n is null or _n < %d or _last <= _end" % k).select("user")
+        if size >= items or unsure.isEmpty():
+            return ranked if done is None else done.unionByName(ranked)
+        sure = ranked.join(unsure, "user", "left_anti")
+        done = sure if done is None else done.unionByName(sure)
+        users, size = unsure, 4 * size
+
+
 def recommend_top(model: ALSModel, users: DataFrame, items: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best-scored items per user, rated ones included, with titles."""
-    recs = model.recommendForUserSubset(users.select("user").distinct(), k)
-    flat = recs.select("user", F.inline("recommendations")).select(
-        "user", F.col("item"), F.col("rating").cast("double").alias("score")
-    )
-    ranked = _ranked(flat, k)
-    titled = ranked.join(items.select("item", "title"), "item", "left")
+    titled = _best_items(model, users, k, lambda flat: flat).join(items.select("item", "title"), "item", "left")
     return titled.select("user", F.col("rank").cast("int").alias("rank"), "item", "title", "score")
 
 
 def recommend_unseen(
     model: ALSModel, users: DataFrame, items: DataFrame, seen: DataFrame, k: int = 50
 ) -> DataFrame:
-    """The ``k`` best-scored catalogue items each user has not rated, with titles.
-
-    The model is asked for ``k`` + (most items any of these users rated) +
-    (model items missing from the catalogue) candidates per user, which
-    always contains the true top ``k`` unseen catalogue items; rated and
-    uncatalogued items are then removed with joins and the rest re-ranked.
-    """
-    wanted = users.select("user").distinct()
-    seen_pairs = seen.join(wanted, "user", "left_semi").select("user", "item").distinct()
-    max_seen = seen_pairs.groupBy("user").count().agg(F.max("count")).collect()[0][0] or 0
+    """The ``k`` best-scored catalogue items each user has not rated, with titles."""
+    seen_pairs = seen.join(users.select("user").distinct(), "user", "left_semi").select("user", "item").distinct()
     catalogue = items.select("item", "title")
-    uncatalogued = model.itemFactors.select(F.col("id").alias("item")).join(catalogue, "item", "left_anti").count()
-    recs = model.recommendForUserSubset(wanted, k + int(max_seen) + int(uncatalogued))
-    flat = recs.select("user", F.inline("recommendations")).select(
-        "user", "item", F.col("rating").cast("double").alias("score")
-    )
-    unseen = flat.join(seen_pairs, ["user", "item"], "left_anti").join(catalogue, "item", "inner")
-    ranked = _ranked(unseen, k)
-    return ranked.select("user", F.col("rank").cast("int").alias("rank"), "item", "title", "score")
+
+    def unseen(flat: DataFrame) -> DataFrame:
+        return flat.join(seen_pairs, ["user", "item"], "left_anti").join(catalogue, "item", "inner")
+
+    best = _best_items(model, users, k, unseen)
+    return best.select("user", F.col("rank").cast("int").alias("rank"), "item", "title", "score")

@@ -25,7 +25,7 @@ def line_tokens(line: Column) -> Column:
 
 def text_lines(text: Column) -> Column:
     """The lines of a text; a final newline does not start another line."""
-    return F.split(F.regexp_replace(text, "\n$", ""), "\n", -1)
+    return F.split(F.regexp_replace(text, "\n\\z", ""), "\n", -1)
 
 
 def word_count(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -2,11 +2,10 @@
 
 The watermark rule is per record: before each record, in arrival order, the
 watermark is the highest event time seen so far minus a delay, and a record
-whose one-minute window already ended at or before it is dropped. That is a
-running maximum over the arrival order. It is computed without a
-single-task window: records are cut into arrival blocks, each block's
-maximum is carried forward over the (small) table of blocks, and the running
-maximum inside a block is a window partitioned by the block.
+whose one-minute window already ended at or before it is dropped. So a window
+closes when the first record arrives whose time is its end plus the delay, or
+later. The first arrival of each minute is a partially aggregated grouping; a
+running minimum over the minutes, latest first, gives each window's close.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from eventlake.functions.columns import keep_parsed, parse_long, parse_utc, rstr
 
 DELAY_S = 10
 WINDOW_S = 60
-BLOCK_S = 60
 TIME_LABEL = "yyyy-MM-dd HH:mm"
 EVENT_COLUMNS = ["topic_partition", "record_offset", "ts", "domain", "traffic"]
 ARRIVAL_ORDER = ["arrival_ts", "topic_partition", "record_offset"]
@@ -52,37 +50,24 @@ def window_start(ts_col: str = "ts", window_s: int = WINDOW_S):
     return F.timestamp_seconds(secs - F.pmod(secs, F.lit(window_s)))
 
 
-def exact_watermark(
-    events: DataFrame,
-    delay_s: int = DELAY_S,
-    window_s: int = WINDOW_S,
-    block_s: int = BLOCK_S,
-    prior_max_ts=None,
-) -> DataFrame:
+def exact_watermark(events: DataFrame, delay_s: int = DELAY_S, window_s: int = WINDOW_S, prior_max_ts=None) -> DataFrame:
     """Keep the events whose window is still open when they arrive.
 
     ``events`` need ``arrival_ts``, ``topic_partition``, ``record_offset`` and
     ``ts``. ``prior_max_ts`` is the highest event time of earlier input (a
     previous micro-batch), or None.
     """
-    order = [F.col(c).asc() for c in ARRIVAL_ORDER]
-    micros = F.unix_micros(F.col("arrival_ts"))
-    blocked = events.withColumn("_block", F.floor(micros / F.lit(block_s * 1_000_000)))
-    in_block = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    running = blocked.withColumn("_seen", F.max("ts").over(in_block))
-    blocks = blocked.groupBy("_block").agg(F.max("ts").alias("_bmax"))
-    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocks.select("_block", F.max("_bmax").over(earlier).alias("_carry"))
+    arrival = F.struct(*ARRIVAL_ORDER)
+    end = F.floor(F.unix_seconds("ts") / window_s) + 1
+    closes = F.floor((F.unix_seconds("ts") - delay_s) / window_s)
+    marks = F.array(F.struct(closes.alias("_end"), arrival.alias("_at")), F.struct(end.alias("_end"), F.lit(None).alias("_at")))
+    first = events.select(F.inline(marks)).groupBy("_end").agg(F.min("_at").alias("_at"))
+    later = Window.orderBy(F.desc("_end")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = first.select("_end", F.min("_at").over(later).alias("_closed"))
+    keep = F.col("_closed").isNull() | (arrival <= F.col("_closed"))
     if prior_max_ts is not None:
-        carried = carried.withColumn(
-            "_carry", F.greatest(F.col("_carry"), F.lit(prior_max_ts).cast("timestamp"))
-        )
-    joined = running.join(carried, "_block")
-    highest = F.greatest(F.col("_seen"), F.col("_carry"))
-    watermark = F.timestamp_seconds(F.unix_seconds(highest) - F.lit(delay_s))
-    window_end = F.timestamp_seconds(F.unix_seconds(window_start("ts", window_s)) + F.lit(window_s))
-    keep = highest.isNull() | (window_end > watermark)
-    return joined.where(keep).drop("_block", "_seen", "_carry")
+        keep &= F.col("_end") * window_s > int(prior_max_ts.timestamp()) - delay_s
+    return events.withColumn("_end", end).join(closing, "_end").where(keep).select(events.columns)
 
 
 def final_watermark(events: DataFrame, delay_s: int = DELAY_S):

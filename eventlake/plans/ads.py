@@ -85,6 +85,14 @@ def ad_app_ctr(spark: SparkSession, folder: str) -> DataFrame:
     return R.app_ctr(_events(spark, folder))
 
 
+def ad_frequency_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reach and frequency: how many known users saw an advertiser's ads how often, and how many of them clicked."""
+    use_utc(spark)
+    events = parse_ad_log(read_table(spark, folder, "ad_log").select("line").distinct(), on_malformed="drop")
+    known = events.withColumn("user", T.resolved_user()).where(F.col("user") != T.UNKNOWN_USER)
+    return R.reach_by_frequency(known)
+
+
 def ad_region_count_job(
     spark: SparkSession,
     folder: str,

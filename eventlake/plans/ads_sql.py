@@ -212,3 +212,10 @@ SELECT sessionid, tag FROM (
 AD_TAG_AREA_SQL = f"""{_EVENTS}
 SELECT sessionid, 'ZP_' || provincename AS tag FROM e
 UNION ALL SELECT sessionid, 'ZC_' || cityname FROM e"""
+
+AD_FREQUENCY_SQL = f"""WITH e AS ({AD_INGEST_SQL.replace("FROM ad_log", "FROM (SELECT DISTINCT line FROM ad_log)")}),
+seen AS (
+  SELECT advertisersid, {_IDENTITY} AS person, count(*) FILTER (requestmode = 2) AS exposures, count(*) FILTER (requestmode = 3) AS clicks
+  FROM e WHERE iseffective = 1 GROUP BY ALL)
+SELECT advertisersid, exposures, count(*) AS users, count(*) FILTER (clicks > 0) AS clickers, count(*) FILTER (clicks > 0) / count(*) AS click_share
+FROM seen WHERE person <> 'UnKnown' AND exposures > 0 GROUP BY ALL"""

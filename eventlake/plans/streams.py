@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.session import fresh_dir, read_table, use_utc
 from eventlake.streaming import archive, cdn
-from eventlake.streaming.sources import deduplicated, record_stream
+from eventlake.streaming.batches import read_or_empty, start_batches
+from eventlake.streaming.sources import record_stream
 
 RECORD_FILE = "cdn_records.parquet"
 
@@ -59,16 +60,13 @@ def stream_lines(spark: SparkSession, folder: str, path: str | None = None, chec
     """Distinct records of the stream, landed as Parquet and read back."""
     path = path or fresh_dir(spark, "stream-lines")
     checkpoint = checkpoint or fresh_dir(spark, "stream-lines-checkpoint")
-    records = deduplicated(_records(spark, folder)).select("topic_partition", "record_offset", "value")
-    query = (
-        records.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(path).select("topic_partition", "record_offset", "value")
+    columns = ["topic_partition", "record_offset", "value"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select(columns).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    start_batches(_records(spark, folder), checkpoint, write).awaitTermination()
+    return read_or_empty(spark, path, "topic_partition int, record_offset bigint, value string")
 
 
 def stream_minute_archive(
@@ -77,5 +75,5 @@ def stream_minute_archive(
     """Distinct records archived as text in per-minute folders, read back as (folder, value)."""
     path = path or fresh_dir(spark, "minute-archive")
     checkpoint = checkpoint or fresh_dir(spark, "minute-archive-checkpoint")
-    archive.start_minute_archive(deduplicated(_records(spark, folder)), path, checkpoint, time_col).awaitTermination()
+    archive.start_minute_archive(_records(spark, folder), path, checkpoint, time_col).awaitTermination()
     return spark.read.option("lineSep", "\n").text(path).select("folder", "value")

@@ -94,6 +94,11 @@ def weblog_visit_depth(spark: SparkSession, folder: str) -> DataFrame:
     return cs.visit_depth(cs.visits(_pageviews(spark, folder)))
 
 
+def weblog_page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page and next page: how often a visit went from the one to the other."""
+    return cs.page_transitions(_pageviews(spark, folder))
+
+
 def weblog_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per day of session start: sessions, their pageviews and depth."""
     return cs.daily_metrics(cs.visits(_pageviews(spark, folder)))

@@ -118,6 +118,10 @@ WEBLOG_VISIT_DEPTH_SQL = f"""WITH {HITS_CTE}, {VALID_CTE}, {PAGEVIEWS_CTE}, {VIS
 SELECT p.pv, v.uv, CASE WHEN v.uv = 0 THEN NULL ELSE p.pv / v.uv END AS avgdv
 FROM (SELECT count(*) AS pv FROM pv) p, (SELECT count(*) AS uv FROM visits) v"""
 
+WEBLOG_PAGE_TRANSITIONS_SQL = f"""WITH {HITS_CTE}, {VALID_CTE}, {PAGEVIEWS_CTE},
+steps AS (SELECT request AS page, lead(request) OVER (PARTITION BY session ORDER BY visit_step) AS next_page FROM pv)
+SELECT page, next_page, count(*) AS transitions FROM steps WHERE next_page IS NOT NULL GROUP BY ALL"""
+
 WEBLOG_DAILY_METRICS_SQL = f"""WITH {HITS_CTE}, {VALID_CTE}, {PAGEVIEWS_CTE}, {VISITS_CTE}
 SELECT CAST(in_time AS DATE) AS day, CAST(sum(page_visits) AS BIGINT) AS pv, count(*) AS uv,
        sum(page_visits) / count(*) AS avgdv

@@ -189,9 +189,9 @@ def parse_tag_dictionary(
     """
     line = F.col(line_col)
     body = strip_ws(line)
-    rest = strip_ws(F.regexp_extract(line, r"^[^=]*=(.*)$", 1))
-    code = F.regexp_extract(rest, r"([^ \t]+)$", 1)
-    label = strip_ws(F.regexp_replace(rest, r"[^ \t]+$", ""))
+    rest = strip_ws(F.regexp_extract(line, r"(?s)^[^=]*=(.*)\z", 1))
+    code = F.regexp_extract(rest, r"([^ \t]+)\z", 1)
+    label = strip_ws(F.regexp_replace(rest, r"[^ \t]+\z", ""))
     kept = lines.where((F.length(body) > 0) & ~body.startswith("#") & ~body.startswith("!") & line.contains("="))
     parsed = kept.select(
         F.col(family_col).alias("family"),

@@ -9,7 +9,7 @@ from eventlake.functions.columns import keep_parsed, parse_int, parse_long
 
 
 def _trim_blank(c):
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")
 
 
 def parse_funnel_lines(lines: DataFrame, line_col: str = "line", funnel_col: str = "funnel_id") -> DataFrame:

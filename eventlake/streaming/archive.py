@@ -2,8 +2,8 @@
 
 Each distinct record is written once as a text line under
 ``folder=<yyyy-MM-dd--HHmm>`` of its minute (processing time by default, or
-a time column). Spark's file sink records committed files in its metadata
-log, so a restart from the checkpoint neither loses nor repeats lines.
+a time column). Each micro-batch has its own folder below, which a repeated
+batch replaces.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlake.sinks.tables import dynamic_partition_overwrite
+from eventlake.streaming.batches import start_batches
+
 FOLDER_PATTERN = "yyyy-MM-dd--HHmm"
 
 
@@ -24,14 +27,10 @@ def start_minute_archive(
 ) -> StreamingQuery:
     """Start writing ``value`` lines into per-minute folders under ``path``."""
     moment = F.col(time_col) if time_col else F.current_timestamp()
-    lines = records.select("value", F.date_format(moment, FOLDER_PATTERN).alias("folder"))
-    writer = (
-        lines.writeStream.format("text")
-        .option("lineSep", "\n")
-        .partitionBy("folder")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
-    return writer.start()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.select("value", F.date_format(moment, FOLDER_PATTERN).alias("folder"), F.lit(batch_id).alias("batch"))
+        with dynamic_partition_overwrite(batch.sparkSession):
+            lines.write.mode("overwrite").option("lineSep", "\n").partitionBy("folder", "batch").text(path)
+
+    return start_batches(records, checkpoint, write, available_now, "60 seconds")

@@ -9,14 +9,14 @@ micro-batch is processed in ``foreachBatch``:
    highest event time of all earlier batches;
 2. add their per-minute partial sums to the open windows left by the
    previous batch;
-3. upsert every window that is now closed into the keyed store, and keep the
-   rest as the open-window state of this batch.
-
-State is written under the checkpoint folder, one version per batch id, and
-each batch reads the version of the batch before it. A batch that is
-replayed after a failure therefore recomputes exactly the same output, and
-the upsert makes writing it twice harmless: restarts lose nothing and count
-nothing twice.
+3. add every window that is now closed to the keyed store, and keep the rest
+   as the open-window state of this batch.
+
+Store and state have one folder per batch id, and each batch reads the state
+of the batch before it. A batch that is repeated after a failure therefore
+computes the same rows and replaces its own folders: whenever the job stops,
+nothing is lost or counted twice. A window closes once, so nothing older is
+ever rewritten.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
 from eventlake.operators import traffic as T
-from eventlake.sinks.tables import upsert_parquet
+from eventlake.session import materialize
+from eventlake.streaming.batches import read_or_empty, start_batches
 
 OPEN_SCHEMA = "_start timestamp, key string, traffics bigint, domains array<string>"
 
@@ -37,31 +38,13 @@ META_SCHEMA = "max_ts timestamp"
 
 
 def _read_state(spark: SparkSession, state_dir: str, batch_id: int):
-    """(highest event time, open windows) left by the latest batch before ``batch_id``.
+    """Highest event time and open windows left by the batch before ``batch_id``.
 
-    Executed micro-batches have consecutive ids and each writes its state
-    before the next one starts, so the version of ``batch_id - 1`` is read
-    directly; listing all versions is only the fallback.
+    Micro-batches have consecutive ids, and each writes its state before the
+    next one starts.
     """
-    empty = spark.createDataFrame([], OPEN_SCHEMA)
-    if batch_id == 0:
-        return None, empty
-    previous = batch_id - 1
-    try:
-        rows = spark.read.schema(META_SCHEMA).parquet(f"{state_dir}/meta/batch={previous}").collect()
-    except AnalysisException:
-        rows = []
-    if not rows:
-        try:
-            meta = spark.read.parquet(f"{state_dir}/meta").where(F.col("batch") < batch_id)
-        except AnalysisException:
-            return None, empty
-        last = meta.orderBy(F.col("batch").desc()).limit(1).collect()
-        if not last:
-            return None, empty
-        previous, rows = last[0]["batch"], last
-    open_windows = spark.read.schema(OPEN_SCHEMA).parquet(f"{state_dir}/open/batch={previous}")
-    return rows[0]["max_ts"], open_windows
+    rows = read_or_empty(spark, f"{state_dir}/meta/batch={batch_id - 1}", META_SCHEMA).collect()
+    return (rows[0]["max_ts"] if rows else None), read_or_empty(spark, f"{state_dir}/open/batch={batch_id - 1}", OPEN_SCHEMA)
 
 
 def _process(
@@ -114,10 +97,9 @@ def _process(
         )
         if echo:
             rows.show(truncate=False)
-        upsert_parquet(spark, rows, store, ["id"])
+        rows.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
         still_open.write.mode("overwrite").parquet(f"{state_dir}/open/batch={batch_id}")
-        meta = spark.createDataFrame([(batch_id, highest)], "batch bigint, max_ts timestamp")
-        meta.write.mode("append").partitionBy("batch").parquet(f"{state_dir}/meta")
+        spark.createDataFrame([(highest,)], META_SCHEMA).write.mode("overwrite").parquet(f"{state_dir}/meta/batch={batch_id}")
         merged.unpersist()
     finally:
         events.unpersist()
@@ -134,33 +116,29 @@ def start_traffic_job(
     window_s: int = T.WINDOW_S,
     echo: bool = False,
     available_now: bool = True,
-    dedupe_within: str = "10 minutes",
 ) -> StreamingQuery:
     """Start the per-minute traffic job on a record stream.
 
     ``key`` is ``domain`` or, with ``owners`` (the ``id, user_id, domain``
     table, read once at start; the highest id per domain wins), ``userid``.
-    Results are upserted into the Parquet store at ``store`` under the id
+    Results are added to the Parquet store at ``store`` under the id
     ``<time>-<key>``; ``checkpoint`` holds the query progress and window state.
     """
-    from eventlake.streaming.sources import deduplicated
-
-    events = T.clean(deduplicated(records, dedupe_within), keep_arrival=True)
     static_owners = None
     if owners is not None:
         # One owner per domain (the latest assignment), loaded once when the job starts.
-        static_owners = T.latest_owners(owners).persist(StorageLevel.MEMORY_AND_DISK)
+        static_owners = materialize(T.latest_owners(owners), "owners")
     state_dir = f"{checkpoint}/window_state"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _process(spark, batch, batch_id, state_dir, store, key, static_owners, delay_s, window_s, echo)
+        events = T.clean(batch, keep_arrival=True)
+        _process(spark, events, batch_id, state_dir, store, key, static_owners, delay_s, window_s, echo)
 
-    writer = events.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{checkpoint}/query")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_batches(records, checkpoint, each_batch, available_now)
 
 
 def read_store(spark: SparkSession, store: str, key: str = "domain", with_domains: bool = False) -> DataFrame:
     """The keyed result store as ``(id, time, <key>, [domains], traffics)``."""
     cols = ["id", "time", key] + (["domains"] if with_domains else []) + ["traffics"]
-    return spark.read.parquet(store).select(*cols)
+    kinds = {"domains": "array<string>", "traffics": "bigint"}
+    return read_or_empty(spark, store, ", ".join(f"{c} {kinds.get(c, 'string')}" for c in cols))

@@ -1,9 +1,9 @@
 """Unbounded record sources as streams of ``(topic_partition, record_offset, arrival_ts, value)``.
 
 ``kafka`` maps the topic's partition, offset and broker timestamp; ``socket``
-has no offsets, so partition and offset are 0 and records keep their
-arrival time; ``parquet`` reads record files landed in a folder (one table
-of records per file), ``text`` plain text files.
+and ``text`` (plain text files) have no record ids, so partition and offset
+are null; ``parquet`` reads record files landed in a folder (one table of
+records per file).
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ def record_stream(
     if source == "socket":
         raw = spark.readStream.format("socket").options(includeTimestamp="true", **options).load()
         return raw.select(
-            F.lit(0).alias("topic_partition"),
-            F.lit(0).cast("bigint").alias("record_offset"),
+            F.lit(None).cast("int").alias("topic_partition"),
+            F.lit(None).cast("bigint").alias("record_offset"),
             F.col("timestamp").alias("arrival_ts"),
             "value",
         )
@@ -51,20 +51,9 @@ def record_stream(
     if source == "text":
         raw = reader.text(path)
         return raw.select(
-            F.lit(0).alias("topic_partition"),
-            F.lit(0).cast("bigint").alias("record_offset"),
+            F.lit(None).cast("int").alias("topic_partition"),
+            F.lit(None).cast("bigint").alias("record_offset"),
             F.current_timestamp().alias("arrival_ts"),
             "value",
         )
     raise ValueError(f"unknown source {source!r}")
-
-
-def deduplicated(records: DataFrame, within: str = "10 minutes") -> DataFrame:
-    """Drop redelivered records (same partition and offset) seen within ``within`` of arrival.
-
-    The state kept for duplicate detection expires with the arrival-time
-    watermark, so it stays bounded on an endless stream.
-    """
-    return records.withWatermark("arrival_ts", within).dropDuplicatesWithinWatermark(
-        ["topic_partition", "record_offset"]
-    )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from eventlake.functions.buckets import with_time_buckets
-from eventlake.functions.columns import keep_parsed, money_thousandths, rstrip
+from eventlake.functions.columns import keep_parsed, money_thousandths, parse_int, parse_long, rstrip
 from eventlake.functions.ranking import global_position
+from eventlake.operators.clickstream import referrer_part_columns
 from eventlake.session import spread
 
 
@@ -50,3 +51,24 @@ def test_busy_keys_get_fine_buckets(spark):
     b = with_time_buckets(df, "k", F.col("t"), 3600, 10, 60)
     buckets = {r.k: r.n for r in b.groupBy("k").agg(F.count_distinct("_bucket").alias("n")).collect()}
     assert buckets == {"hot": 5, "cold": 1}
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    df = spark.createDataFrame([("10\r",), ("7\n",), ("7",)], "s string")
+    assert [tuple(r) for r in df.select(parse_int("s"), parse_long("s")).collect()] == [(None, None), (None, None), (7, 7)]
+
+
+def test_referrer_host_may_hold_a_line_separator(spark):
+    df = spark.createDataFrame([("http://a\u2028b.com/x\u0085?id=1",)], "r string")
+    parts = referrer_part_columns(F.col("r"))
+    assert df.select(parts["ref_host"], parts["ref_query_id"]).first()[:] == ("a\u2028b.com", "1")
+
+
+def test_positions_do_not_depend_on_reused_shuffles(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = spark.range(200_000).select(F.xxhash64("id").alias("x"))
+        ranked = global_position(rows, [F.col("x")]).agg(F.count_distinct("position"), F.max("position")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(ranked) == (200_000, 200_000)

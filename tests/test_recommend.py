@@ -133,3 +133,35 @@ def test_grid_lift_and_unseen_recommendations(spark):
 def test_shell_evaluation(spark):
     row = P.rec_shell_evaluation_job(spark, data_dir("sf0.01")).collect()[0]
     assert 0 <= row.mae <= row.rmse and row.n > 0
+
+
+class ListedModel:
+    """Stands for a fitted model: every user gets the same scores."""
+
+    def __init__(self, spark, scores):
+        self.spark, self.scores = spark, scores
+        self.itemFactors = spark.createDataFrame([(i,) for i in scores], "id int")
+
+    def transform(self, pairs):
+        return pairs.withColumn("prediction", F.lit(3.0))
+
+    def recommendForUserSubset(self, users, n):
+        best = sorted(self.scores.items(), key=lambda x: (-x[1], -x[0]))[:n]
+        recs = F.array(*[F.struct(F.lit(i).alias("item"), F.lit(s).cast("float").alias("rating")) for i, s in best])
+        return users.select("user", recs.alias("recommendations"))
+
+
+def test_rmse_counts_repeated_pairs_once_each(spark):
+    truth = spark.createDataFrame([(1, 1, 5.0), (1, 1, 5.0), (1, 1, 1.0), (2, 1, 3.0)], "user int, item int, rating double")
+    assert M.rmse(ListedModel(spark, {}), truth) == pytest.approx(((4 + 4 + 4 + 0) / 4) ** 0.5)
+
+
+def test_equal_scores_go_to_the_smaller_items(spark):
+    model = ListedModel(spark, {i: 1.0 for i in range(1, 101)})
+    items = spark.createDataFrame([(i, f"t{i}") for i in range(3, 101)], "item int, title string")
+    users = spark.createDataFrame([(7,), (8,)], "user int")
+    top = M.recommend_top(model, users, items, 5).where("user = 7").orderBy("rank").collect()
+    assert [r.item for r in top] == [1, 2, 3, 4, 5]
+    seen = spark.createDataFrame([(7, 4), (7, 5)], "user int, item int")
+    unseen = M.recommend_unseen(model, users, items, seen, 3).orderBy("user", "rank").collect()
+    assert [r.item for r in unseen] == [3, 6, 7, 3, 4, 5]

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventlake.plans import streams as S
 from eventlake.plans import traffic as P
 from eventlake.streaming import cdn
+from eventlake.streaming.batches import start_batches
 from eventlake.streaming.sources import record_stream
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
@@ -104,3 +107,65 @@ def test_redelivered_records_count_once(spark, tmp_path):
     store, checkpoint = str(tmp_path / "store"), str(tmp_path / "ckpt")
     cdn.start_traffic_job(spark, records, store, checkpoint).awaitTermination()
     assert_same(cdn.read_store(spark, store).drop("id"), duck(folder, SQL.CDN_DOMAIN_TRAFFIC_SQL))
+
+
+def _records(spark, rows):
+    """Records made up for a test: offset, partition, minutes of arrival after noon, and value."""
+    import datetime as dt
+
+    noon = dt.datetime(2024, 3, 1, 12)
+    return spark.createDataFrame(
+        [(o, p, noon + dt.timedelta(minutes=m), v) for o, p, m, v in rows], "record_offset bigint, topic_partition int, arrival_ts timestamp, value string"
+    )
+
+
+def test_late_partitions_keep_their_records_and_redeliveries_count_once(spark, tmp_path):
+    files = [[(0, 0, 600, "a"), (1, 0, 601, "b")], [(0, 1, 0, "late")], [(1, 0, 3000, "b"), (2, 0, 3000, "c")]]
+    for i, rows in enumerate(files):
+        _records(spark, rows).coalesce(1).write.parquet(str(tmp_path / f"in/p{i}"))
+    seen = []
+    records = record_stream(spark, "parquet", path=str(tmp_path / "in/*"), max_files_per_trigger=1)
+    start_batches(records, str(tmp_path / "ckpt"), lambda batch, _: seen.extend(r.value for r in batch.collect())).awaitTermination()
+    assert sorted(seen) == ["a", "b", "c", "late"]
+
+
+def test_text_files_keep_equal_lines(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.txt").write_text("x\nx\ny\n")
+    seen = []
+    records = record_stream(spark, "text", path=str(tmp_path / "in"))
+    start_batches(records, str(tmp_path / "ckpt"), lambda batch, _: seen.extend(r.value for r in batch.collect())).awaitTermination()
+    assert sorted(seen) == ["x", "x", "y"]
+
+
+def test_a_stop_between_store_and_state_changes_nothing(spark, tmp_path, monkeypatch):
+    lines = [[f"s\tc\tE\t2024-03-01 12:{m:02d}:05\tip\td{m % 2}\t{m}\t" for m in part] for part in (range(0, 4), range(4, 8), range(8, 12))]
+    for i, part in enumerate(lines):
+        _records(spark, [(i * 10 + k, 0, i * 10 + k, v) for k, v in enumerate(part)]).coalesce(1).write.parquet(str(tmp_path / f"in/p{i}"))
+
+    def run(name):
+        records = record_stream(spark, "parquet", path=str(tmp_path / "in/*"), max_files_per_trigger=1)
+        cdn.start_traffic_job(spark, records, str(tmp_path / name / "store"), str(tmp_path / name / "ckpt")).awaitTermination()
+        return sorted(cdn.read_store(spark, str(tmp_path / name / "store")).collect())
+
+    whole = run("whole")
+    create, calls = spark.createDataFrame, []
+
+    def failing(data, schema=None, **options):
+        if schema == cdn.META_SCHEMA and data:
+            calls.append(1)
+            if len(calls) == 2:
+                raise OSError("stopped for the test")
+        return create(data, schema, **options)
+
+    monkeypatch.setattr(spark, "createDataFrame", failing)
+    with pytest.raises(StreamingQueryException):
+        run("stopped")
+    assert run("stopped") == whole and len(whole) == 10
+
+
+def test_a_stream_without_closed_windows_gives_no_rows(spark, tmp_path):
+    _records(spark, [(0, 0, 0, "s\tc\tE\t2024-03-01 12:00:05\tip\td\t1\t")]).write.parquet(str(tmp_path / "in/p"))
+    records = record_stream(spark, "parquet", path=str(tmp_path / "in/*"))
+    cdn.start_traffic_job(spark, records, str(tmp_path / "store"), str(tmp_path / "ckpt")).awaitTermination()
+    assert cdn.read_store(spark, str(tmp_path / "store")).count() == 0

@@ -44,3 +44,8 @@ def test_written_lines(spark, tmp_path):
     job = P.text_word_count_job(spark, data_dir("sf0.001"), str(tmp_path / "job"))
     lines = [r.value for r in spark.read.text(str(tmp_path / "job")).collect()]
     assert len(lines) == job.count()
+
+
+def test_only_one_final_newline_and_only_trailing_spaces_go(spark):
+    docs = spark.createDataFrame([("a\n\n",), ("foo \r",)], "text string")
+    assert {r.word: r.cnt for r in X.word_count(docs).collect()} == {"a": 1, "": 1, "foo": 1, "\r": 1}

@@ -50,18 +50,17 @@ def test_late_rows_follow_the_per_record_rule(spark):
     rows = [(5, "E", 1), (50, "E", 1), (69, "E", 1), (30, "E", 1), (70, "E", 1), (20, "E", 1),
             (999999, "M", 1), (200, "E", 1)]
     events = T.clean(_records(spark, rows), keep_arrival=True)
-    kept = sorted(r.ts.second + 60 * r.ts.minute for r in T.exact_watermark(events, block_s=2).collect())
+    kept = sorted(r.ts.second + 60 * r.ts.minute for r in T.exact_watermark(events).collect())
     assert kept == [5, 30, 50, 69, 70, 200]
     out = {r.time: r.traffics for r in T.domain_traffic(T.exact_watermark(events), T.final_watermark(events)).collect()}
     assert out == {"2024-03-01 00:00": 3, "2024-03-01 00:01": 2}
 
 
-def test_blocks_do_not_change_the_result(spark):
+def test_watermark_matches_a_running_maximum(spark):
     folder = data_dir("odd")
     events = P._clean_with_arrival(spark, folder)
     expected = duck(folder, S.CDN_WATERMARK_SQL)
-    for block in (1, 3600, 10 ** 7):
-        assert_same(T.exact_watermark(events, block_s=block).select(*T.EVENT_COLUMNS), expected)
+    assert_same(T.exact_watermark(events).select(*T.EVENT_COLUMNS), expected)
 
 
 def test_heartbeat_boundaries(spark):

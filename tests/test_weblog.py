@@ -15,6 +15,7 @@ from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 
 CASES = [
+    ("weblog_page_transitions", S.WEBLOG_PAGE_TRANSITIONS_SQL),
     ("weblog_ingest", S.WEBLOG_INGEST_SQL),
     ("weblog_valid_hits", S.WEBLOG_VALID_HITS_SQL),
     ("weblog_sessionize", S.WEBLOG_SESSIONIZE_SQL),
