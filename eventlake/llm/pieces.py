@@ -26,7 +26,7 @@ import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from eventlake.llm.workers import add_columns
+from eventlake.llm.workers import add_columns, kept
 from eventlake.session import read_table
 
 SPACE = "▁"
@@ -160,13 +160,8 @@ class PieceModel(dict):
         return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
-_MODELS: dict[str, PieceModel] = {}
-
-
 def _model(name: str) -> PieceModel:
-    if name not in _MODELS:
-        _MODELS[name] = PieceModel(SparkFiles.get(name))
-    return _MODELS[name]
+    return kept(__name__, name, lambda: PieceModel(SparkFiles.get(name)))
 
 
 def encode(docs: DataFrame, model: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -12,6 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SHIPPED: set[str] = set()
+#: What each operator keeps in this Python worker from one task to the next.
+_KEPT: dict[str, dict[str, object]] = {}
+
+
+def kept(operator: str, name: str, make: Callable[[], object]) -> object:
+    """``make()``, made once and kept in this Python worker until a task of another operator runs there."""
+    own = _KEPT.setdefault(operator, {})
+    if name not in own:
+        own[name] = make()
+    return own[name]
+
+
+def release_others(operator: str) -> None:
+    """Free what operators other than this one keep in this Python worker."""
+    others = _KEPT.keys() - {operator}
+    for other in others:
+        del _KEPT[other]
+    if others:
+        pa.default_memory_pool().release_unused()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -28,10 +47,18 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(context.applicationId)
 
 
-def map_batches(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``rows.mapInArrow`` with this package importable in the workers."""
+def map_batches(
+    rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str, operator: str | None = None
+) -> DataFrame:
+    """``rows.mapInArrow`` with this package importable in the workers, which keep things of one ``operator`` (module) at a time."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(run, schema)
+    operator = operator or run.__module__
+
+    def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_others(operator)
+        yield from run(batches)
+
+    return rows.mapInArrow(alone, schema)
 
 
 def add_columns(docs: DataFrame, text: str, kept: list[str], added: dict[str, str], make: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
@@ -47,4 +74,4 @@ def add_columns(docs: DataFrame, text: str, kept: list[str], added: dict[str, st
             yield pa.RecordBatch.from_arrays(batch.columns[: len(kept)] + make(batch.column(len(kept))), kept + list(added))
 
     old = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[: len(kept)]]
-    return map_batches(source, run, ", ".join(old + [f"{name} {kind}" for name, kind in added.items()]))
+    return map_batches(source, run, ", ".join(old + [f"{name} {kind}" for name, kind in added.items()]), make.__module__)
