@@ -13,15 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.buckets import with_time_buckets
 from eventlake.functions.columns import safe_ratio
 
 SESSION_GAP_S = 1800
 LAST_DWELL_S = 60
-BUCKET_S = 3600
-# Addresses with more hits than this are cut into HOT_BUCKET_S buckets instead.
-HOT_HITS = 1_000_000
-HOT_BUCKET_S = 60
+# No task sorts more than this many seconds of one address at once.
+BUCKET_S = 600
 
 # Order of hits of one address: time first, then the other fields, so that the
 # order (and with it every step number) is fully determined. The day file
@@ -132,8 +129,6 @@ def _sessionized(
     gap_s: int,
     last_dwell_s: int,
     bucket_s: int,
-    hot_hits: int = HOT_HITS,
-    hot_bucket_s: int = HOT_BUCKET_S,
 ) -> DataFrame:
     """Hits with ``session``, ``visit_step`` and ``page_staylong``.
 
@@ -151,9 +146,7 @@ def _sessionized(
     in_bucket = Window.partitionBy("remote_addr", "_bucket").orderBy(*order)
     upto_row = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    stamped = with_time_buckets(
-        hits.withColumn("_ts", F.unix_seconds("time_local")), "remote_addr", ts, bucket_s, hot_hits, hot_bucket_s
-    )
+    stamped = hits.withColumn("_ts", F.unix_seconds("time_local")).withColumn("_bucket", F.floor(ts / bucket_s))
     pass1 = (
         stamped.withColumn("_rn", F.row_number().over(in_bucket))
         .withColumn("_prev", F.lag("_ts").over(in_bucket))
@@ -241,15 +234,13 @@ def sessionize(
     valid: DataFrame,
     gap_s: int = SESSION_GAP_S,
     bucket_s: int = BUCKET_S,
-    hot_hits: int = HOT_HITS,
-    hot_bucket_s: int = HOT_BUCKET_S,
 ) -> DataFrame:
     """Valid hits with ``session`` = ``<address>#<epoch second of its first hit>``.
 
     Per address, in hit order, a gap of ``gap_s`` seconds or more starts a new
     session; sessions span the whole input, not one day.
     """
-    return _sessionized(valid, gap_s, LAST_DWELL_S, bucket_s, hot_hits, hot_bucket_s).select(*SESSIONIZED_COLUMNS)
+    return _sessionized(valid, gap_s, LAST_DWELL_S, bucket_s).select(*SESSIONIZED_COLUMNS)
 
 
 def pageviews(
@@ -257,39 +248,47 @@ def pageviews(
     gap_s: int = SESSION_GAP_S,
     last_dwell_s: int = LAST_DWELL_S,
     bucket_s: int = BUCKET_S,
-    hot_hits: int = HOT_HITS,
-    hot_bucket_s: int = HOT_BUCKET_S,
 ) -> DataFrame:
     """Valid hits as pageviews: 1-based ``visit_step`` and ``page_staylong``.
 
     The dwell is the whole seconds until the next hit of the same session,
     and ``last_dwell_s`` for a session's last hit.
     """
-    return _sessionized(valid, gap_s, last_dwell_s, bucket_s, hot_hits, hot_bucket_s).select(*PAGEVIEW_COLUMNS)
+    return _sessionized(valid, gap_s, last_dwell_s, bucket_s).select(*PAGEVIEW_COLUMNS)
 
 
-def visits(pageviews_df: DataFrame, with_datestr: bool = False) -> DataFrame:
-    """One row per session: entry and exit time and page, entry referrer, page count.
+def _session_buckets(hits: DataFrame, gap_s: int, *found: Column) -> DataFrame:
+    """Per address and time bucket: ``_n`` hits, ``_from`` and ``_to`` (seconds), ``found``, and whether it opens a session.
 
-    A single aggregation with map-side partial aggregation, so even a session
-    of a very busy address is reduced before the shuffle.
+    No session ends inside a bucket that is shorter than the gap. So hits are
+    aggregated before the shuffle, and only buckets are put in order.
     """
-    first = F.min_by(
-        F.struct("time_local", "request", "http_referer", "datestr"), F.col("visit_step")
+    ts = F.unix_seconds("time_local")
+    buckets = hits.groupBy("remote_addr", F.floor(ts / min(BUCKET_S, gap_s)).alias("_bucket")).agg(
+        F.count("*").alias("_n"), F.min(ts).alias("_from"), F.max(ts).alias("_to"), *found
     )
-    last = F.max_by(F.struct("time_local", "request"), F.col("visit_step"))
-    agg = pageviews_df.groupBy("session", "remote_addr").agg(
-        first.alias("_first"), last.alias("_last"), F.max("visit_step").alias("page_visits")
+    by_addr = Window.partitionBy("remote_addr").orderBy("_bucket")
+    return buckets.withColumn("_opens", F.coalesce(F.col("_from") - F.lag("_to").over(by_addr) >= gap_s, F.lit(True)))
+
+
+def visits(hits: DataFrame, with_datestr: bool = False, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """One row per session of valid hits: entry and exit time and page, entry referrer, page count."""
+    hit = F.struct(*HIT_ORDER)
+    buckets = _session_buckets(hits, gap_s, F.min(hit).alias("_first"), F.max(hit).alias("_last"))
+    upto = Window.partitionBy("remote_addr").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = buckets.withColumn("_session", F.count_if("_opens").over(upto))
+    agg = numbered.groupBy("remote_addr", "_session").agg(
+        F.min("_from").alias("_from"), F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("_n")
     )
     cols = [
-        "session",
+        F.concat("remote_addr", F.lit("#"), F.col("_from").cast("string")).alias("session"),
         "remote_addr",
         F.col("_first.time_local").alias("in_time"),
         F.col("_last.time_local").alias("out_time"),
         F.col("_first.request").alias("in_page"),
         F.col("_last.request").alias("out_page"),
         F.col("_first.http_referer").alias("referrer"),
-        F.col("page_visits").cast("int").alias("page_visits"),
+        F.col("_n").cast("int").alias("page_visits"),
     ]
     if with_datestr:
         cols.append(F.col("_first.datestr").alias("datestr"))
@@ -310,27 +309,51 @@ def page_transitions(views: DataFrame) -> DataFrame:
     return steps.groupBy("page", "next_page").agg(F.count("*").alias("transitions"))
 
 
-def pageview_count(pageviews_df: DataFrame) -> DataFrame:
-    """Total pageviews as one row ``pv``."""
-    return pageviews_df.agg(F.count(F.lit(1)).alias("pv"))
-
-
-def session_count(visits_df: DataFrame) -> DataFrame:
-    """Number of sessions, reported as ``uv`` (not distinct people)."""
-    return visits_df.agg(F.count(F.lit(1)).alias("uv"))
+def visit_depth(hits: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """Pageviews ``pv``, sessions ``uv`` (not distinct people) and ``avgdv``, pageviews per session, of valid hits."""
+    agg = _session_buckets(hits, gap_s).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("pv"), F.count_if("_opens").alias("uv")
+    )
+    return agg.select("pv", "uv", safe_ratio("pv", "uv").alias("avgdv"))
 
 
-def visit_depth(visits_df: DataFrame) -> DataFrame:
-    """``pv``, ``uv`` and average depth ``pv / uv`` in one pass over visits.
+def retention(hits: DataFrame) -> DataFrame:
+    """``(cohort_day, day_offset, visitors, share)``: how many addresses first seen on a day are back some days later.
 
-    Each visit's ``page_visits`` is its pageview count, so both totals come
-    from the visits table without joining two counts.
+    Each address counts once a day. ``share`` is relative to all addresses
+    first seen on ``cohort_day``.
     """
-    agg = visits_df.agg(
-        F.coalesce(F.sum("page_visits"), F.lit(0)).cast("bigint").alias("pv"),
-        F.count(F.lit(1)).alias("uv"),
-    )
-    return agg.select("pv", "uv", safe_ratio("pv", "uv").alias("avgdv"))
+    days = hits.select("remote_addr", F.to_date("time_local").alias("day")).distinct()
+    first = F.min("day").over(Window.partitionBy("remote_addr"))
+    seen = days.withColumn("cohort_day", first).withColumn("day_offset", F.date_diff("day", "cohort_day"))
+    counts = seen.groupBy("cohort_day", "day_offset").agg(F.count("*").alias("visitors"))
+    size = F.max(F.when(F.col("day_offset") == 0, F.col("visitors"))).over(Window.partitionBy("cohort_day"))
+    return counts.withColumn("share", F.col("visitors") / size)
+
+
+def funnel_sessions(views: DataFrame, steps: list[tuple[str, str]]) -> DataFrame:
+    """``(day, step, name, sessions)``: sessions that start on a day and visit the pages of ``steps`` in order, up to each step.
+
+    A step is a name and a page; ``*`` at the end stands for any rest. Other
+    pages may lie between. Each step takes the earliest fitting pageview after
+    that of the step before, found by a partially aggregated grouping, so a
+    session of any length is spread over tasks. Days without such sessions
+    count 0.
+    """
+    def fits(page: str) -> Column:
+        return F.col("request").startswith(page[:-1]) if page.endswith("*") else F.col("request") == page
+
+    reached = views.where("visit_step = 1").select("session", F.to_date("time_local").alias("day"), F.lit(0).alias("_at"))
+    names = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(name).alias("name")) for i, (name, _) in enumerate(steps, 1)])
+    grid = reached.select("day").distinct().select("day", F.inline(names))
+    counts = None
+    for i, (_, page) in enumerate(steps, 1):
+        fitting = views.where(fits(page)).select("session", "visit_step")
+        later = fitting.join(reached, "session").where("visit_step > _at")
+        reached = later.groupBy("session", "day").agg(F.min("visit_step").alias("_at"))
+        found = reached.groupBy("day").agg(F.count("*").alias("sessions")).withColumn("step", F.lit(i))
+        counts = found if counts is None else counts.unionByName(found)
+    return grid.join(counts, ["day", "step"], "left").select("day", "step", "name", F.coalesce("sessions", F.lit(0)).alias("sessions"))
 
 
 def daily_metrics(visits_df: DataFrame) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Beats are windowed per ``(node, time bucket)`` and the next beat after a
 bucket's last one comes from a small per-bucket summary, so a node with an
-unusually long or dense history never sits in one task; busy nodes get finer
-buckets (:mod:`eventlake.functions.buckets`).
+unusually long or dense history never sits in one task.
 """
 
 from __future__ import annotations
@@ -11,12 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.buckets import with_time_buckets
-
 TIMEOUT_S = 15
-BUCKET_S = 3600
-HOT_BEATS = 1_000_000
-HOT_BUCKET_S = 60
+BUCKET_S = 600
 
 
 def expiries(
@@ -24,8 +19,6 @@ def expiries(
     as_of=None,
     timeout_s: int = TIMEOUT_S,
     bucket_s: int = BUCKET_S,
-    hot_beats: int = HOT_BEATS,
-    hot_bucket_s: int = HOT_BUCKET_S,
 ) -> DataFrame:
     """``(node_id, last_seen, next_seen)`` for every beat followed by more than
     ``timeout_s`` seconds of silence.
@@ -36,7 +29,7 @@ def expiries(
     """
     distinct = beats.select("node_id", "ts").distinct()
     seconds = F.unix_micros("ts") / F.lit(1_000_000)
-    b = with_time_buckets(distinct, "node_id", seconds, bucket_s, hot_beats, hot_bucket_s)
+    b = distinct.withColumn("_bucket", F.floor(seconds / bucket_s))
     w = Window.partitionBy("node_id", "_bucket").orderBy("ts")
     with_next = b.withColumn("_next", F.lead("ts").over(w))
     firsts = b.groupBy("node_id", "_bucket").agg(F.min("ts").alias("_first"))

@@ -114,3 +114,28 @@ def owner_traffic(events: DataFrame, closed_before=None, window_s: int = WINDOW_
     if closed_before is not None:
         agg = agg.where(F.unix_seconds("_start") + F.lit(window_s) <= F.lit(closed_before))
     return agg.select(F.date_format("_start", TIME_LABEL).alias("time"), "userid", "domains", "traffics")
+
+
+def billing(events: DataFrame, owners: DataFrame, slot_s: int = 300, free_share: float = 0.05) -> DataFrame:
+    """``(month, userid, traffics, peak, p95)``: each owner's traffic in a month, and its busiest and billed time slot.
+
+    The billed slot is the highest that is left without the highest
+    ``free_share`` of all slots of the month, rounded down. Slots without
+    traffic count as 0; they stand before slots of negative traffic. Domains
+    without an owner are billed together as ``''``.
+    """
+    start = F.floor(F.unix_seconds("ts") / slot_s).alias("_slot")
+    by_domain = events.groupBy("domain", start).agg(F.sum("traffic").alias("_traffic"))
+    slots = enrich_owner(by_domain, owners).groupBy("userid", "_slot").agg(F.sum("_traffic").alias("_traffic"))
+    day = F.timestamp_seconds(F.col("_slot") * slot_s)
+    dated = slots.withColumn("month", F.date_format(day, "yyyy-MM")).withColumn("_all", F.dayofmonth(F.last_day(day)) * (86400 // slot_s))
+    owner_month = Window.partitionBy("month", "userid")
+    empty = F.col("_all") - F.count("*").over(owner_month)
+    place = F.row_number().over(owner_month.orderBy(F.desc("_traffic"))) + F.when(F.col("_traffic") < 0, F.col("_empty")).otherwise(0)
+    billed = F.col("_place") == F.floor(F.col("_all") * free_share) + 1
+    agg = dated.withColumn("_empty", empty).withColumn("_place", place).groupBy("month", "userid").agg(
+        F.sum("_traffic").cast("bigint").alias("traffics"),
+        F.max(F.greatest("_traffic", F.when(F.col("_empty") > 0, 0))).cast("bigint").alias("peak"),
+        F.coalesce(F.max(F.when(billed, F.col("_traffic"))), F.lit(0)).cast("bigint").alias("p95"),
+    )
+    return agg

@@ -71,6 +71,11 @@ def cdn_owner_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return T.owner_traffic(kept, T.final_watermark(events))
 
 
+def cdn_billing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and customer: traffic, busiest five minutes and the 95th-percentile five minutes that are billed."""
+    return T.billing(cdn_clean(spark, folder), _owners(spark, folder))
+
+
 def stream_heartbeat_expiry(spark: SparkSession, folder: str) -> DataFrame:
     """Every time a node fell silent for more than 15 seconds."""
     use_utc(spark)

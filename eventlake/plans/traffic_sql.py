@@ -77,3 +77,16 @@ SELECT time || '-' || userid AS id, time, userid, domains, traffics FROM d"""
 STREAM_MINUTE_ARCHIVE_SQL = r"""
 SELECT strftime(arrival_ts, '%Y-%m-%d--%H%M') AS folder, value
 FROM (SELECT DISTINCT ON (topic_partition, record_offset) * FROM cdn_records)"""
+
+CDN_BILLING_SQL = f"""WITH {CLEAN_CTE}, {OWNERS_CTE},
+used AS (
+  SELECT coalesce(o.user_id, '') AS userid, date_trunc('month', ts) AS m, time_bucket(INTERVAL 5 MINUTE, ts) AS slot, sum(traffic) AS traffic
+  FROM clean LEFT JOIN owners o USING (domain) GROUP BY 1, 2, 3
+),
+months AS (SELECT DISTINCT userid, m FROM used),
+every AS (SELECT userid, m, unnest(generate_series(CAST(m AS TIMESTAMP), CAST(m AS TIMESTAMP) + INTERVAL 1 MONTH - INTERVAL 5 MINUTE, INTERVAL 5 MINUTE)) AS slot FROM months),
+filled AS (SELECT userid, m, coalesce(traffic, 0) AS traffic FROM every LEFT JOIN used USING (userid, m, slot)),
+placed AS (SELECT *, row_number() OVER (PARTITION BY userid, m ORDER BY traffic DESC) AS place, count(*) OVER (PARTITION BY userid, m) AS n FROM filled)
+SELECT strftime(m, '%Y-%m') AS month, userid, CAST(sum(traffic) AS BIGINT) AS traffics, CAST(max(traffic) AS BIGINT) AS peak,
+       CAST(max(traffic) FILTER (WHERE place = n * 5 // 100 + 1) AS BIGINT) AS p95
+FROM placed GROUP BY 1, 2"""

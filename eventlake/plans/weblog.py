@@ -9,8 +9,10 @@ wrote read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake.operators import clickstream as cs
+from eventlake.operators.funnel import conversion
 from eventlake.sinks import delimited
 from eventlake.sinks.tables import overwrite_partitions, replace_table
 from eventlake.session import fresh_database, fresh_dir, materialize, read_lines, read_table, use_utc
@@ -39,18 +41,16 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid hits, parsed once and written to the shared work folder.
-
-    Sessionizing reads them twice (all columns for the pageviews, three for
-    the per-bucket summary); reading typed columns beats parsing twice.
-    """
-    return materialize(cs.valid_hits(_hits(spark, folder), _pages(spark, folder)), "valid-hits")
+    return cs.valid_hits(_hits(spark, folder), _pages(spark, folder))
 
 
 def _pageviews(spark: SparkSession, folder: str) -> DataFrame:
     return cs.pageviews(_valid(spark, folder))
 
 
+#: Steps from the home page to a finished order; ``*`` stands for any rest.
+ORDER_STEPS = [("home", "/"), ("product", "/products/*"), ("cart", "/cart"), ("checkout", "/checkout"), ("done", "/checkout/done")]
+
 # --------------------------------------------------------------------------- queries
 
 
@@ -76,22 +76,22 @@ def weblog_pageviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def weblog_visits(spark: SparkSession, folder: str) -> DataFrame:
     """One row per session: entry/exit time and page, referrer, page count."""
-    return cs.visits(_pageviews(spark, folder))
+    return cs.visits(_valid(spark, folder))
 
 
 def weblog_pv(spark: SparkSession, folder: str) -> DataFrame:
     """Total pageviews."""
-    return cs.pageview_count(_pageviews(spark, folder))
+    return _valid(spark, folder).agg(F.count("*").alias("pv"))
 
 
 def weblog_uv(spark: SparkSession, folder: str) -> DataFrame:
     """Number of sessions, reported as ``uv``."""
-    return cs.session_count(cs.visits(_pageviews(spark, folder)))
+    return cs.visit_depth(_valid(spark, folder)).select("uv")
 
 
 def weblog_visit_depth(spark: SparkSession, folder: str) -> DataFrame:
     """Pageviews, sessions and average visit depth."""
-    return cs.visit_depth(cs.visits(_pageviews(spark, folder)))
+    return cs.visit_depth(_valid(spark, folder))
 
 
 def weblog_page_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,22 +101,22 @@ def weblog_page_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def weblog_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per day of session start: sessions, their pageviews and depth."""
-    return cs.daily_metrics(cs.visits(_pageviews(spark, folder)))
+    return cs.daily_metrics(cs.visits(_valid(spark, folder)))
 
 
 def weblog_bounce_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: visits, single-page visits and the bounce rate."""
-    return cs.bounce_rate(cs.visits(_pageviews(spark, folder)))
+    return cs.bounce_rate(cs.visits(_valid(spark, folder)))
 
 
 def weblog_entry_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: visits entering and leaving on it."""
-    return cs.entry_exit_pages(cs.visits(_pageviews(spark, folder)))
+    return cs.entry_exit_pages(cs.visits(_valid(spark, folder)))
 
 
 def weblog_referrer_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """Visits and pageviews per entry-referrer host."""
-    return cs.referrer_hosts(cs.visits(_pageviews(spark, folder)))
+    return cs.referrer_hosts(cs.visits(_valid(spark, folder)))
 
 
 def weblog_referrer_parts(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,22 +162,22 @@ def weblog_partition_load(spark: SparkSession, folder: str, database: str | None
     return weblog_preprocess_job(spark, folder, database)
 
 
-def clickstream(pageviews_df: DataFrame, pageview_table: str, visit_table: str) -> DataFrame:
-    """Write pageviews by their day and visits by the day of their first hit."""
-    overwrite_partitions(pageviews_df, pageview_table, "datestr")
-    written = overwrite_partitions(cs.visits(pageviews_df, with_datestr=True), visit_table, "datestr")
+def clickstream(valid: DataFrame, pageview_table: str, visit_table: str) -> DataFrame:
+    """Write the pageviews of valid hits by their day, and visits by the day of their first hit."""
+    overwrite_partitions(cs.pageviews(valid), pageview_table, "datestr")
+    written = overwrite_partitions(cs.visits(valid, with_datestr=True), visit_table, "datestr")
     return written.select(*cs.VISIT_COLUMNS)
 
 
 def weblog_clickstream_job(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Sessions, pageviews and visits as day-partitioned tables; returns visits."""
     database = database or fresh_database(spark, "weblog")
-    return clickstream(_pageviews(spark, folder), f"{database}.pageviews", f"{database}.visits")
+    return clickstream(_valid(spark, folder), f"{database}.pageviews", f"{database}.visits")
 
 
-def traffic_report(visits_df: DataFrame, database: str) -> DataFrame:
+def traffic_report(valid: DataFrame, database: str) -> DataFrame:
     """Replace the pv, uv and depth report tables; returns the depth row."""
-    depth = replace_table(cs.visit_depth(visits_df), f"{database}.dw_avgpv_user")
+    depth = replace_table(cs.visit_depth(valid), f"{database}.dw_avgpv_user")
     replace_table(depth.select("pv"), f"{database}.dw_pvs")
     replace_table(depth.select("uv"), f"{database}.dw_uvs")
     return depth
@@ -186,7 +186,19 @@ def traffic_report(visits_df: DataFrame, database: str) -> DataFrame:
 def weblog_traffic_report_job(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Total pageviews, sessions and depth, materialized as report tables."""
     database = database or fresh_database(spark, "weblog")
-    return traffic_report(cs.visits(_pageviews(spark, folder)), database)
+    return traffic_report(_valid(spark, folder), database)
+
+
+def weblog_funnel_job(spark: SparkSession, folder: str, steps: list[tuple[str, str]] = ORDER_STEPS) -> DataFrame:
+    """Per day: sessions that got to each step of an order, and their share of the step before."""
+    views = materialize(_pageviews(spark, folder).select("session", "visit_step", "time_local", "request"), "funnel-views")
+    counts = cs.funnel_sessions(views, steps).withColumnRenamed("sessions", "pv")
+    return conversion(counts, by=["day"]).withColumnRenamed("pv", "sessions")
+
+
+def weblog_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the visitors first seen on a day, how many are back one, two or more days later."""
+    return cs.retention(_valid(spark, folder))
 
 
 def weblog_detail_job(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:

@@ -161,3 +161,24 @@ WEBLOG_BOUNCE_RATE_SQL = f"""WITH {HITS_CTE}, {VALID_CTE}, {PAGEVIEWS_CTE}, {VIS
 SELECT CAST(in_time AS DATE) AS day, count(*) AS visits, count(*) FILTER (WHERE page_visits = 1) AS bounces,
        (count(*) FILTER (WHERE page_visits = 1)) / count(*) AS bounce_rate
 FROM visits GROUP BY 1"""
+
+WEBLOG_RETENTION_SQL = f"""WITH {HITS_CTE}, {VALID_CTE},
+days AS (SELECT DISTINCT remote_addr, CAST(time_local AS DATE) AS day FROM valid),
+seen AS (SELECT day, min(day) OVER (PARTITION BY remote_addr) AS cohort_day FROM days),
+counts AS (SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS day_offset, count(*) AS visitors FROM seen GROUP BY 1, 2)
+SELECT c.*, c.visitors / f.visitors AS share
+FROM counts c JOIN counts f ON c.cohort_day = f.cohort_day AND f.day_offset = 0"""
+
+WEBLOG_FUNNEL_SQL = f"""WITH {HITS_CTE}, {VALID_CTE}, {PAGEVIEWS_CTE},
+walks AS (
+  SELECT CAST(min(time_local) AS DATE) AS day,
+         string_agg(CASE WHEN request = '/' THEN '1' WHEN starts_with(request, '/products/') THEN '2' WHEN request = '/cart' THEN '3'
+                         WHEN request = '/checkout' THEN '4' WHEN request = '/checkout/done' THEN '5' ELSE '-' END, '' ORDER BY visit_step) AS walk
+  FROM pv GROUP BY session
+),
+steps(step, name, pattern) AS (
+  VALUES (1, 'home', '1'), (2, 'product', '1.*2'), (3, 'cart', '1.*2.*3'), (4, 'checkout', '1.*2.*3.*4'), (5, 'done', '1.*2.*3.*4.*5')
+),
+counts AS (SELECT day, step, name, count(*) FILTER (WHERE regexp_matches(walk, pattern)) AS sessions FROM walks, steps GROUP BY 1, 2, 3),
+before AS (SELECT *, coalesce(lag(sessions) OVER (PARTITION BY day ORDER BY step), sessions) AS base FROM counts)
+SELECT day, step, name, sessions, CASE WHEN base = 0 THEN NULL ELSE sessions / base END AS rate FROM before"""

@@ -17,13 +17,16 @@ from pyspark.errors import AnalysisException
 def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
     """Drop ``table`` if it exists, then create it from ``df`` (a CTAS).
 
-    Running it twice leaves one copy. Returns the table read back.
+    Running it twice leaves one copy. Rows are gathered by partition first, so
+    the number of files follows the size of each partition, not the number of
+    tasks. Returns the table read back.
     """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    writer = df.write.format("parquet").mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.format("parquet").mode("overwrite").partitionBy(*partition_by)
+    else:
+        writer = df.write.format("parquet").mode("overwrite")
     writer.saveAsTable(table)
     return spark.table(table)
 
@@ -33,7 +36,8 @@ def overwrite_partitions(df: DataFrame, table: str, partition_col: str = "datest
     exactly the partitions present in ``df``; other partitions stay.
 
     One dynamic-partition-overwrite write loads every day of the input in
-    parallel. Returns the whole table read back.
+    parallel. Rows are gathered by day first; Spark splits large days, so files
+    follow the size of a day. Returns the whole table read back.
     """
     spark = df.sparkSession
     cols = [c for c in df.columns if c != partition_col] + [partition_col]
@@ -41,7 +45,7 @@ def overwrite_partitions(df: DataFrame, table: str, partition_col: str = "datest
     if not spark.catalog.tableExists(table):
         ordered.limit(0).write.format("parquet").partitionBy(partition_col).mode("ignore").saveAsTable(table)
     with dynamic_partition_overwrite(spark):
-        ordered.write.insertInto(table, overwrite=True)
+        ordered.hint("rebalance", partition_col).write.insertInto(table, overwrite=True)
     return spark.table(table)
 
 

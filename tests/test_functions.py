@@ -1,10 +1,9 @@
-"""Shared helpers: global ranking, input spreading, parse-once filtering, bucketing."""
+"""Shared helpers: global ranking, input spreading, parse-once filtering."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from eventlake.functions.buckets import with_time_buckets
 from eventlake.functions.columns import keep_parsed, money_thousandths, parse_int, parse_long, rstrip
 from eventlake.functions.ranking import global_position
 from eventlake.operators.clickstream import referrer_part_columns
@@ -45,14 +44,6 @@ def test_rstrip_only_given_characters(spark):
     assert df.select(rstrip("s", ",").alias("x")).collect()[0].x == "a, "
 
 
-def test_busy_keys_get_fine_buckets(spark):
-    rows = [("hot", i) for i in range(0, 300, 10)] + [("cold", 5)]
-    df = spark.createDataFrame(rows, "k string, t bigint")
-    b = with_time_buckets(df, "k", F.col("t"), 3600, 10, 60)
-    buckets = {r.k: r.n for r in b.groupBy("k").agg(F.count_distinct("_bucket").alias("n")).collect()}
-    assert buckets == {"hot": 5, "cold": 1}
-
-
 def test_numbers_end_where_the_text_ends(spark):
     df = spark.createDataFrame([("10\r",), ("7\n",), ("7",)], "s string")
     assert [tuple(r) for r in df.select(parse_int("s"), parse_long("s")).collect()] == [(None, None), (None, None), (7, 7)]

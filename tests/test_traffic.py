@@ -23,6 +23,7 @@ CASES = [
     ("cdn_owner_jdbc", S.CDN_OWNER_JDBC_SQL),
     ("cdn_enrich_owner", S.CDN_ENRICH_OWNER_SQL),
     ("cdn_owner_traffic", S.CDN_OWNER_TRAFFIC_SQL),
+    ("cdn_billing_job", S.CDN_BILLING_SQL),
     ("stream_heartbeat_expiry", S.STREAM_HEARTBEAT_EXPIRY_SQL),
 ]
 
@@ -70,10 +71,10 @@ def test_heartbeat_boundaries(spark):
          ("a", t0 + dt.timedelta(seconds=31)), ("b", t0 + dt.timedelta(seconds=40))],
         "node_id string, ts timestamp",
     )
-    for bucket, hot in ((1, 10**6), (3600, 10**6), (86400, 2)):
+    for bucket in (7, 10, 3600):
         got = sorted(
             (r.node_id, r.last_seen, r.next_seen)
-            for r in L.expiries(beats, bucket_s=bucket, hot_beats=hot, hot_bucket_s=7).collect()
+            for r in L.expiries(beats, bucket_s=bucket).collect()
         )
         assert got == [("a", t0 + dt.timedelta(seconds=15), t0 + dt.timedelta(seconds=31))]
     alive = {r.node_id: r.alive for r in L.last_seen(beats, t0 + dt.timedelta(seconds=47)).collect()}
@@ -84,4 +85,4 @@ def test_heartbeat_buckets_do_not_change_the_result(spark):
     folder = data_dir("odd")
     beats = spark.read.parquet(folder + "/node_beats.parquet")
     expected = duck(folder, SQL_EXPIRY)
-    assert_same(L.expiries(beats, bucket_s=86400, hot_beats=20, hot_bucket_s=13), expected)
+    assert_same(L.expiries(beats, bucket_s=13), expected)

@@ -28,6 +28,8 @@ CASES = [
     ("weblog_entry_pages", S.WEBLOG_ENTRY_PAGES_SQL),
     ("weblog_bounce_rate", S.WEBLOG_BOUNCE_RATE_SQL),
     ("weblog_referrer_hosts", S.WEBLOG_REFERRER_HOSTS_SQL),
+    ("weblog_retention_job", S.WEBLOG_RETENTION_SQL),
+    ("weblog_funnel_job", S.WEBLOG_FUNNEL_SQL),
     ("weblog_referrer_parts", S.WEBLOG_REFERRER_PARTS_SQL),
     ("weblog_detail", S.WEBLOG_DETAIL_SQL),
     ("weblog_hourly_hits", S.WEBLOG_HOURLY_HITS_SQL),
@@ -68,7 +70,7 @@ def test_session_boundaries_across_buckets(spark):
         assert [r.page_staylong for r in pv] == [10, 1799, 60, 60]
         start = int(t0.replace(tzinfo=dt.timezone.utc).timestamp())
         assert [r.session for r in pv] == [f"192.0.2.1#{start}"] * 3 + [f"192.0.2.1#{start + 3609}"]
-    v = cs.visit_depth(cs.visits(cs.pageviews(cs.valid_hits(hits, pages)))).collect()[0]
+    v = cs.visit_depth(cs.valid_hits(hits, pages)).collect()[0]
     assert (v.pv, v.uv, v.avgdv) == (4, 2, 2.0)
 
 
@@ -79,8 +81,14 @@ def test_bucketed_sessions_equal_plain_windows_on_odd_rows(spark):
     expected = duck(folder, S.WEBLOG_PAGEVIEWS_SQL)
     for bucket in (7, 600):
         assert_same(cs.pageviews(valid, bucket_s=bucket), expected)
-    # Busy addresses in fine buckets, the rest in whole days.
-    assert_same(cs.pageviews(valid, bucket_s=86400, hot_hits=20, hot_bucket_s=30), expected)
+
+
+def test_funnel_steps_count_only_in_order(spark):
+    t0 = dt.datetime(2024, 3, 5, 13, 0, 0)
+    walks = {1: ["/", "/products/a", "/", "/cart", "/checkout", "/checkout/done"], 2: ["/cart", "/", "/checkout", "/products/b"], 3: ["/about"]}
+    views = [(f"s{s}", i, t0, page) for s, pages in walks.items() for i, page in enumerate(pages, 1)]
+    got = cs.funnel_sessions(spark.createDataFrame(views, "session string, visit_step int, time_local timestamp, request string"), W.ORDER_STEPS)
+    assert [(r.name, r.sessions) for r in got.orderBy("step").collect()] == [("home", 2), ("product", 2), ("cart", 1), ("checkout", 1), ("done", 1)]
 
 
 def test_parser_edge_cases(spark):
