@@ -1,11 +1,11 @@
 """Remove passages that repeat across or within documents.
 
 A span is a run of consecutive sentences: from each sentence, the shortest
-run forwards, and the shortest run backwards, that has two sentences and
-``WORDS`` words. Whatever surrounds a repeated passage, both directions
-together cover it to its edges. A single sentence of ``LONG`` words is a span
-too. All spans are hashed and compared over all documents; sentences covered
-by any occurrence of a span but its first are removed.
+run forwards, and the shortest run backwards, that has ``WORDS`` words; one
+sentence can be enough. Whatever surrounds a repeated passage, both directions
+together cover all its complete sentences if these have ``WORDS`` words. All
+spans are hashed and compared over all documents; sentences covered by any
+occurrence of a span but its first are removed.
 
 Sentences end at ``.``, ``!`` or ``?`` before white space, and at line ends.
 They compare by their letters and digits, without case.
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from eventlake.llm.workers import add_columns
 from eventlake.session import materialize, read_table
 
-#: Words that a run of several sentences has at least, and a sentence that is a span by itself.
-WORDS, LONG = 20, 50
+#: Words that a span has at least.
+WORDS = 20
 
 _END = re.compile(r"[.!?]+\s+|[\n\r]\s*").finditer
 _WORDS = regex.compile(r"[\p{L}\p{M}\p{N}]+").findall
@@ -49,16 +49,13 @@ def spans(text: str) -> list[tuple[int, int, int]]:
     before = list(accumulate((len(words[i]) for i in filled), initial=0))
     runs, end, start = set(), 0, 0
     for i in range(len(filled)):
-        if before[i + 1] - before[i] >= LONG:
-            runs.add((i, i + 1))
-        end = max(end, i + 2)
         while end <= len(filled) and before[end] - before[i] < WORDS:
             end += 1
         if end <= len(filled):
             runs.add((i, end))
-        while start + 1 < i and before[i + 1] - before[start + 1] >= WORDS:
+        while start < i and before[i + 1] - before[start + 1] >= WORDS:
             start += 1
-        if start < i and before[i + 1] - before[start] >= WORDS:
+        if before[i + 1] - before[start] >= WORDS:
             runs.add((start, i + 1))
     out = []
     for a, b in runs:
