@@ -7,8 +7,11 @@ together cover all its complete sentences if these have ``WORDS`` words. All
 spans are hashed and compared over all documents; sentences covered by any
 occurrence of a span but its first are removed.
 
-Sentences end at ``.``, ``!`` or ``?`` before white space, and at line ends.
-They compare by their letters and digits, without case.
+Sentences end at ``.``, ``!`` or ``?`` before white space, at the full stops
+of other scripts, and at line ends. Thai and its neighbours have no full stop
+or seldom use it; there, white space ends a sentence. In scripts that put no
+spaces between words, each character counts as a word. Sentences compare by
+their letters and digits, without case.
 """
 
 from __future__ import annotations
@@ -29,13 +32,22 @@ from eventlake.session import materialize, read_table
 #: Words that a span has at least.
 WORDS = 20
 
+#: Full stops that need no white space after them: Chinese and Japanese, Indic, Arabic and Urdu, Armenian, Ethiopic, Burmese, Khmer, Tibetan.
+_STOPS = "。．！？｡।॥؟۔։።፧။។៕།༎"
+#: Thai, Lao, Tibetan, Burmese and Khmer.
+_UNSTOPPED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff"
 _END = re.compile(r"[.!?]+\s+|[\n\r]\s*").finditer
+_ANY_END = re.compile(rf"[.!?]+\s+|[\n\r]\s*|[{_STOPS}]+[”’」』）》〉】]*\s*|[{_UNSTOPPED}]\s+").finditer
 _WORDS = regex.compile(r"[\p{L}\p{M}\p{N}]+").findall
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Tibetan}\p{Myanmar}\p{Khmer}"
+_CHARACTERS = regex.compile(rf"(?V1)[[{_UNSPACED}]&&[\p{{L}}\p{{N}}]]\p{{M}}*|[[\p{{L}}\p{{M}}\p{{N}}]--[[{_UNSPACED}]&&[\p{{L}}\p{{N}}]]]+").findall
+#: Finds characters of scripts other than Latin, Greek and Cyrillic; most texts have none and take the faster patterns.
+_other_script = re.compile("[\u0530-\u1dff\u3000-\uffef\U00020000-\U0003ffff]").search
 
 
 def sentences(text: str) -> list[str]:
     """``text`` cut after its sentences; joined, they are ``text`` again."""
-    ends = [m.end() for m in _END(text)]
+    ends = [m.end() for m in (_ANY_END if _other_script(text) else _END)(text)]
     if not ends or ends[-1] < len(text):
         ends.append(len(text))
     return [text[a:b] for a, b in zip([0, *ends], ends)]
@@ -43,7 +55,8 @@ def sentences(text: str) -> list[str]:
 
 def spans(text: str) -> list[tuple[int, int, int]]:
     """Hash, first sentence and end of each span of ``text``."""
-    words = [_WORDS(s.lower()) for s in sentences(text)]
+    split = _CHARACTERS if _other_script(text) else _WORDS
+    words = [split(s.lower()) for s in sentences(text)]
     filled = [i for i, w in enumerate(words) if w]
     keys = [xxhash.xxh3_64_intdigest(" ".join(words[i])) for i in filled]
     before = list(accumulate((len(words[i]) for i in filled), initial=0))
