@@ -6,7 +6,11 @@ to random slots of the signature; a slot belongs to its earliest arrival. Two
 texts agree in a slot with the probability Jaccard similarity of their sets.
 Arrivals later than every slot's first cannot matter, so runs stop there.
 
-Texts that agree in all slots of a band are candidates. Within each band's
+A second signature gives all runs the same weight. It estimates the similarity
+of the plain sets, which decides in the end, so texts that repeat the same
+passages a different number of times find each other too.
+
+Texts that agree in all slots of a band of either signature are candidates. Within each band's
 group, only the most similar links are kept; they hold together whatever the
 whole group would. These links are verified on the complete sets, and groups
 of duplicates are the components of what remains.
@@ -99,10 +103,10 @@ def signature(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def sketch(texts: pa.Array) -> list[pa.Array]:
-    """For each text: its checksum, distinct shingles (32 bits each), slots (8 bits each) and band keys."""
+    """For each text: its checksum, distinct shingles (32 bits each), slots of equal weights (8 bits each) and band keys of both signatures."""
     bodies = ["" if t is None else t for t in texts.to_pylist()]
     copies, sets, slots, bands = [], [], [], []
-    mix = np.arange(1, BANDS + 1, dtype=np.uint64)
+    mix = np.arange(1, 2 * BANDS + 1, dtype=np.uint64)
     for text, body, found in zip(texts, bodies, shingles(bodies)):
         copies.append(xxhash.xxh3_128_digest(body.encode("utf-8", "replace")) if text.is_valid else None)
         keys, counts = np.unique(found, return_counts=True)
@@ -110,10 +114,11 @@ def sketch(texts: pa.Array) -> list[pa.Array]:
         if not len(keys):
             slots.append(None), bands.append(None)
             continue
-        owner = signature(keys, 1 + np.log(counts))
-        slots.append((owner >> np.uint64(24)).astype(np.uint8).tobytes())
+        equal = signature(keys, np.ones(len(keys)))
+        weighted = signature(keys, 1 + np.log(counts)) if counts.max() > 1 else equal
+        slots.append((equal >> np.uint64(24)).astype(np.uint8).tobytes())
         band = mix
-        for row in owner.reshape(BANDS, ROWS).T:
+        for row in np.concatenate([weighted, equal]).reshape(2 * BANDS, ROWS).T:
             band = scramble(band * np.uint64(_ODD) + row)
         bands.append(band.view(np.int64))
     return [pa.array(copies, pa.binary()), pa.array(sets, pa.binary()), pa.array(slots, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
