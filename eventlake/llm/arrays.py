@@ -29,3 +29,11 @@ def scramble(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
+
+
+def unscramble(x: np.ndarray) -> np.ndarray:
+    """What :func:`scramble` was given."""
+    inverse = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
+    x = (x ^ (x >> np.uint64(32))) * inverse
+    x = (x ^ (x >> np.uint64(32))) * inverse
+    return x ^ (x >> np.uint64(32))
