@@ -46,7 +46,8 @@ def remove_repeated_lines(docs: DataFrame, documents: int = DOCUMENTS, shortest:
     keyed = lines.withColumn("_line", line_key(F.col("_line"))).where(F.length("_line") >= max(shortest, 0))
     hashed = materialize(keyed.select("_row", "_row2", "_owner", "_at", F.xxhash64("_line").alias("_h"), F.xxhash64(F.lit(1), "_line").alias("_h2")), "lines")
 
-    frequent = hashed.groupBy("_h", "_h2").agg(F.count_distinct("_owner").alias("_n")).where(F.col("_n") >= documents)
+    # Stored, so that the join can split the rows of a line that very many documents hold.
+    frequent = materialize(hashed.groupBy("_h", "_h2").agg(F.count_distinct("_owner").alias("_n")).where(F.col("_n") >= documents), "frequent-lines")
     lost = hashed.join(frequent, ["_h", "_h2"], "left_semi").groupBy("_row", "_row2").agg(F.collect_set("_at").alias("_lost"))
 
     found = docs.select("*", *row).join(lost, ["_row", "_row2"], "left").withColumn("_lines", F.split(F.coalesce(body, F.lit("")), "\n", -1))
