@@ -187,8 +187,8 @@ def prove(leaves: DataFrame, order: list[str]) -> DataFrame:
     found = tiers(numbered(named, [F.col(f"`{c}`").asc_nulls_first() for c in order] + [F.col("node"), F.col("version")]))
     roots = numbered(found[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "node"), [F.col("name")])
     outer = paths(tiers(roots)).join(roots.select("tree", "index", "name"), ["tree", "index"]).select(F.col("name").alias("tree"), F.col("path").alias("outer"))
-    # A tree with one leaf is one tier, which has no blocks above.
-    inner = paths(found[1:]) if found[1:] else found[0].select("tree", "index", F.lit("").alias("path"))
+    # Where all trees have one leaf, there are no blocks above.
+    inner = paths(found[1:]) if found[1:] else found[0].select(F.col("tree").alias("tree"), F.col("index").alias("index"), F.lit("").alias("path"))
     above = inner.join(outer, "tree").withColumnRenamed("index", "block")
 
     added = ["subroot", "root", "proof_sha256", "folded_root"]
