@@ -3,91 +3,86 @@
 Documents of a source form blocks of equal size. Block j of a source with
 weight w may start at slot floor(j / w) and is due by slot ceil((j + 1) / w);
 each slot takes the released block that is due first. At every slot, each
-source has then had its target share of slots to within one block.
+source has then had its target share of slots to within one block, until it
+runs out.
 
-The weights are whole quotas of a period, after which the schedule repeats,
-so one period is scheduled and every block finds its slot by its number.
+Blocks are so large that a mix of any size has a bounded number of them. The
+schedule of all blocks is made at once, from the weights as they are.
 """
 
 from __future__ import annotations
 
 import heapq
-from itertools import accumulate, count
+from fractions import Fraction
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.session import read_table
 
-#: Slots after which the schedule repeats; weights are exact to one part in as many.
-PERIOD = 10_000
-#: Documents in a block.
+#: Documents in a block, at least.
 BLOCK = 16
+#: Blocks of a mix, at most, besides one for each source; larger mixes have larger blocks.
+BLOCKS = 1 << 20
 #: A source is numbered in parts of about this many documents, so that no task holds a whole source.
 PART = 4096
 #: Without target weights, a source counts with this power of its number of documents.
 TEMPER = 0.7
 
 
-def quotas(weights: dict, period: int = PERIOD) -> dict:
-    """Slots of a period for each source: at least one, by largest remainder, in sum the period."""
-    bad = [w for w in weights.values() if not 0 < w < float("inf")]
-    if bad or len(weights) > period:
-        raise ValueError(f"weights must be positive, and at most {period} of them")
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {k: w / total * spare for k, w in weights.items()}
-    out = {k: 1 + int(x) for k, x in exact.items()}
-    order = sorted(exact, key=lambda k: (int(exact[k]) - exact[k], str(k)))
-    for k in order[: period - sum(out.values())]:
-        out[k] += 1
-    return out
-
-
-def schedule(shares: dict) -> list:
-    """The source of each slot of one period, by earliest deadline among released blocks."""
-    period = sum(shares.values())
-    waiting = [(0, str(k), 0, k) for k in shares]
-    heapq.heapify(waiting)
-    ready: list[tuple] = []
-    slots = []
-    for slot in range(period):
+def schedule(blocks: list[int], weights: list[float]) -> list[tuple[int, int, int]]:
+    """Source, number and slot of every block, by earliest deadline among released blocks.
+
+    A slot stays empty when no block is released, as happens once other
+    sources have run out.
+    """
+    if not all(0 < w < float("inf") for w in weights):
+        raise ValueError("weights must be positive and finite")
+    exact = [Fraction(float(w)) for w in weights]
+    unit = max((w.denominator for w in exact), default=1)  # the denominators are powers of two
+    shares = [int(w * unit) for w in exact]
+    total = sum(shares)
+    waiting = [(0, k, 0) for k, n in enumerate(blocks) if n]
+    ready: list[tuple[int, int, int]] = []
+    found, slot = [], 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
-            _, name, j, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(j + 1) * period // shares[k]), name, j, k))
-        _, name, j, k = heapq.heappop(ready)
-        slots.append(k)
-        if j + 1 < shares[k]:
-            heapq.heappush(waiting, ((j + 1) * period // shares[k], name, j + 1, k))
-    return slots
+            _, k, j = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(j + 1) * total // shares[k]), k, j))
+        _, k, j = heapq.heappop(ready)
+        found.append((k, j, slot))
+        slot += 1
+        if j + 1 < blocks[k]:
+            heapq.heappush(waiting, ((j + 1) * total // shares[k], k, j + 1))
+    return found
 
 
 def mix(docs: DataFrame, weights: dict | None = None, source: str = "source", key: str = "doc_id") -> DataFrame:
     """``docs`` with ``block`` (its number within the source), ``slot`` and ``position`` in the mix.
 
     Ordering by ``position`` gives the mix. No document is dropped or
-    repeated: when a source runs out, its later slots stay empty and the
-    others go on in proportion. A null source is a source of its own. Sources
-    that ``weights`` does not name get its smallest weight. Within a source,
-    documents follow the hash of their key. Columns that bear one of the new
-    names are replaced.
+    repeated: when a source runs out, its later slots go to others or stay
+    empty, and the others go on in proportion. A null source is a source of
+    its own. Sources that ``weights`` does not name get its smallest weight.
+    Within a source, documents follow the hash of their key. Texts play no
+    part. Columns that bear one of the new names are replaced.
     """
     docs = docs.drop("block", "slot", "position")
     sizes = {r[0]: r[1] for r in docs.groupBy(F.col(source)).count().collect()}
     if weights is None:
         weights = {k: n**TEMPER for k, n in sizes.items()}
-    shares = quotas({k: weights.get(k, min(weights.values())) for k in sizes}) if sizes else {}
-    spark, order = docs.sparkSession, sorted(shares, key=str)
-    parts = {k: 1 + sizes[k] // PART for k in order}
-    first = dict(zip(order, accumulate([0, *(parts[k] for k in order)])))
+    spark, order = docs.sparkSession, sorted(sizes, key=lambda k: (k is not None, str(k)))
+    size = max(BLOCK, -(-sum(sizes.values()) // BLOCKS))
+    slots = schedule([-(-sizes[k] // size) for k in order], [weights.get(k, min(weights.values())) for k in order])
+    columns = [pa.array(c, pa.int64()) for c in zip(*slots)] or [pa.array([], pa.int64())] * 3
+    times = spark.createDataFrame(pa.table(columns, names=["_source", "block", "slot"]))
+    parts = [1 + sizes[k] // PART for k in order]
     kind = docs.schema[source].dataType.simpleString()
-    known = spark.createDataFrame(
-        [(k, i, first[k], parts[k], shares[k]) for i, k in enumerate(order)], f"_name {kind}, _source int, _first bigint, _parts bigint, _quota bigint"
-    )
-    number = {k: i for i, k in enumerate(order)}
-    turns = {k: count() for k in shares}
-    period = spark.createDataFrame(
-        [(number[k], next(turns[k]), slot) for slot, k in enumerate(schedule(shares))], "_source int, _turn bigint, _slot bigint"
-    )
+    known = spark.createDataFrame(list(zip(order, range(len(order)), accumulate([0, *parts]), parts)), f"_name {kind}, _source bigint, _first bigint, _parts bigint")
 
     dealt = F.xxhash64(F.col(key).cast("string"), F.lit("mix"))
     parted = (
@@ -98,16 +93,9 @@ def mix(docs: DataFrame, weights: dict | None = None, source: str = "source", ke
     before = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parted.groupBy("_source", "_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
     row = F.col("_start") + F.row_number().over(Window.partitionBy("_part").orderBy("_hash", key)) - 1
-    placed = (
-        parted.join(starts, "_part")
-        .withColumn("_row", row)
-        .withColumn("block", F.floor(F.col("_row") / BLOCK))
-        .withColumn("_turn", F.col("block") % F.col("_quota"))
-        .join(F.broadcast(period), ["_source", "_turn"])
-    )
-    slot = F.floor(F.col("block") / F.col("_quota")) * F.lit(sum(shares.values())) + F.col("_slot")
-    return placed.select(
-        *[F.col(f"`{c}`") for c in docs.columns], "block", slot.alias("slot"), (slot * BLOCK + F.col("_row") % BLOCK).alias("position")
+    numbered = parted.join(starts, "_part").withColumn("_row", row).withColumn("block", F.floor(F.col("_row") / size))
+    return numbered.join(F.broadcast(times), ["_source", "block"]).select(
+        *[F.col(f"`{c}`") for c in docs.columns], "block", "slot", (F.col("slot") * size + F.col("_row") % size).alias("position")
     )
 
 

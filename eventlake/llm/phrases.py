@@ -40,7 +40,7 @@ BEST = 2000
 #: Words of a block of stored texts; a longer text is a block of its own.
 BLOCK = 1 << 19
 #: Phrases that a task counts before it sends its filter on, and most phrases in one range of all filters.
-ENTRIES = 1 << 21
+ENTRIES = 1 << 20
 #: Bits of the map of frequent word pairs, which keeps most rare phrases out of the filters. Its size is fixed.
 MAP_BITS = 26
 

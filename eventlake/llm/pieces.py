@@ -18,13 +18,15 @@ import math
 import os
 import re
 from collections.abc import Iterable
-from itertools import chain
+from itertools import accumulate, chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from eventlake.llm.workers import add_columns, kept
 from eventlake.session import read_table
@@ -34,6 +36,10 @@ SPACE = "▁"
 BEST = 4
 #: Words whose segmentations a Python worker keeps.
 KEPT_WORDS = 1 << 19
+#: Longer words are rare, and not kept.
+KEPT_LENGTH = 64
+#: Decimals to which the scores of two segmentations of a word are compared.
+DIGITS = 6
 #: What a character without a piece costs more than the rarest piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -45,11 +51,16 @@ _PARTS = [
 ]
 
 
+_priority = itemgetter(0, 1)
+
+
 class PieceModel(dict):
     """Pieces and scores of a model file; as a dict, it keeps the segmentations of words seen.
 
-    Unigram models score pieces by log-probability. Byte-pair models only rank
-    them, so their pieces score as Zipf's law has it: minus the log of the rank.
+    Unigram models, for which the lattice search is made, score pieces by
+    log-probability. Byte-pair models only rank them, so their pieces score as
+    Zipf's law has it: minus the log of the rank. The best segmentation by
+    these scores is not the one that merging pairs by rank gives.
     """
 
     def __init__(self, path: str, best: int = BEST):
@@ -61,6 +72,7 @@ class PieceModel(dict):
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         ranked = all(model.get_score(i).is_integer() for i in plain)
         self.scores = {self.pieces[i]: (-math.log(k + 2) if ranked else model.get_score(i), i) for k, i in enumerate(plain)}
+        self.edge = {piece: (len(piece), score, (i,)) for piece, (score, i) in self.scores.items()}
         self.begun = {p[:n] for p in self.scores for n in range(1, len(p) + 1)}
         self.parts = next(cut.findall for cut in _PARTS if all(cut.fullmatch(p) for p in self.scores))
         self.worst = min(s for s, _ in self.scores.values()) - UNKNOWN_PENALTY
@@ -68,37 +80,43 @@ class PieceModel(dict):
         self.raw = [raw.get(i) or p.encode() for i, p in enumerate(self.pieces)]
 
     def edges(self, word: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
-        """For each position, the pieces that end there: start, score and ids."""
-        n, scores, begun = len(word), self.scores, self.begun
+        """For each position, the pieces that end there: length, score and ids."""
+        n, edge, begun = len(word), self.edge, self.begun
         ending: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(n + 1)]
         for i in range(n):
             for j in range(i + 1, n + 1):
                 piece = word[i:j]
                 if piece not in begun:
                     break
-                if piece in scores:
-                    score, k = scores[piece]
-                    ending[j].append((i, score, (k,)))
-            if word[i] not in scores:
+                if piece in edge:
+                    ending[j].append(edge[piece])
+            if word[i] not in edge:
                 raw = word[i].encode("utf-8", "replace")
-                ending[i + 1].append((i, self.worst, tuple(self.bytes.get(b, self.unknown) for b in raw)))
+                ending[i + 1].append((1, self.worst, tuple(self.bytes.get(b, self.unknown) for b in raw)))
         return ending
 
     def forward(self, ending: list) -> list[float]:
         """The best score from the start to each position."""
         ahead = [0.0]
-        for edges in ending[1:]:
-            ahead.append(max([ahead[i] + score for i, score, _ in edges]))
+        for j, edges in enumerate(ending[1:], 1):
+            ahead.append(max([ahead[j - n] + score for n, score, _ in edges]))
         return ahead
 
     def search(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
-        """Score and ids of the best segmentations of ``word``, best first."""
+        """Score and ids of the best segmentations of ``word``, best first.
+
+        Every path in the queue stands for the segmentations that end in it,
+        and its priority is the exact score of the best of them. So no more
+        paths have to wait than segmentations are still wanted. Among equal
+        priorities, the path that has come farthest goes on; scores are
+        rounded for this, as their sums depend on the order of the pieces.
+        """
         ending = self.edges(word)
         ahead = self.forward(ending)
-        found, order = [], 0
-        queue: list[tuple] = [(-ahead[-1], 0, len(word), 0.0, None)]
-        while queue and len(found) < self.best:
-            _, _, j, behind, path = heapq.heappop(queue)
+        found: list[tuple[float, tuple[int, ...]]] = []
+        waiting: list[tuple] = [(-round(ahead[-1], DIGITS), len(word), 0.0, None)]
+        while waiting and len(found) < self.best:
+            _, j, behind, path = waiting.pop(0)
             if j == 0:
                 ids: list[int] = []
                 while path:
@@ -106,10 +124,11 @@ class PieceModel(dict):
                     path = path[1]
                 found.append((behind, tuple(ids)))
                 continue
-            for i, score, piece in ending[j]:
-                order += 1
+            for n, score, piece in ending[j]:
                 total = behind + score
-                heapq.heappush(queue, (-(total + ahead[i]), order, i, total, (piece, path)))
+                waiting.append((-round(total + ahead[j - n], DIGITS), j - n, total, (piece, path)))
+            waiting.sort(key=_priority)
+            del waiting[self.best - len(found) :]
         return found
 
     def __missing__(self, word: str) -> tuple[float, float, tuple[int, ...]]:
@@ -120,7 +139,8 @@ class PieceModel(dict):
         chosen, second, at = [], -math.inf, len(word)
         for j in range(len(word), 0, -1):
             rest, on_path = behind[j], j == at
-            for i, score, ids in ending[j]:
+            for n, score, ids in ending[j]:
+                i = j - n
                 total = rest + score
                 if total > behind[i]:
                     behind[i] = total
@@ -131,33 +151,37 @@ class PieceModel(dict):
                 elif total > second:
                     second = total
         found = ahead[-1], ahead[-1] - second, tuple(chain.from_iterable(reversed(chosen)))
-        if len(self) < KEPT_WORDS:
+        if len(self) < KEPT_WORDS and len(word) <= KEPT_LENGTH:
             self[word] = found
         return found
 
-    def choices(self, text: str) -> tuple[list[tuple[int, ...]], list[tuple[float, dict[int, tuple[int, ...]]]]]:
-        """The ids of each part of ``text``, and its best segmentations: score and the parts with other ids, best first."""
+    def choices(self, text: str) -> tuple[list[str], list[tuple[int, ...]], list[tuple[float, dict[int, tuple[int, ...]]]]]:
+        """The parts of ``text``, the ids of each, and the best segmentations: score and the parts with other ids, best first."""
         if not text:
-            return [], [(0.0, {})]
+            return [], [], [(0.0, {})]
         words = self.parts(SPACE + text.replace(" ", SPACE))
         scores, losses, ids = zip(*map(self.__getitem__, words))
         total = sum(scores)
         combined: list[tuple[float, dict[int, tuple[int, ...]]]] = [(0.0, {})]
         for loss, k in heapq.nsmallest(self.best - 1, zip(losses, range(len(words)))):
             if loss < math.inf:
-                found = self.search(words[k])
-                more = [(lost + scores[k] - s, taken | {k: c} if n else taken) for lost, taken in combined for n, (s, c) in enumerate(found)]
-                combined = heapq.nsmallest(self.best, more, key=lambda x: x[0])
-        return ids, [(total - lost, taken) for lost, taken in combined]
+                others = [(scores[k] - s, c) for s, c in self.search(words[k]) if c != ids[k]][: self.best - 1]
+                more = [(lost + loses, taken | {k: c}) for lost, taken in combined for loses, c in others]
+                combined = heapq.nsmallest(self.best, combined + more, key=lambda x: x[0])
+        return words, ids, [(total - lost, taken) for lost, taken in combined]
 
     def encode(self, text: str) -> list[tuple[float, list[int]]]:
         """Score and ids of the best segmentations of ``text``, best first; an empty text has one, of no pieces."""
-        ids, found = self.choices(text)
+        _, ids, found = self.choices(text)
         return [(score, [i for k, own in enumerate(ids) for i in taken.get(k, own)]) for score, taken in found]
 
+    def spell(self, ids: Iterable[int]) -> bytes:
+        """The bytes that ``ids`` stand for."""
+        return b"".join(map(self.raw.__getitem__, ids))
+
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``; bytes that form no character are replaced."""
-        return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        return self.spell(ids).decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
 def _model(name: str) -> PieceModel:
@@ -165,33 +189,56 @@ def _model(name: str) -> PieceModel:
 
 
 def encode(docs: DataFrame, model: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Columns ``keep`` (default: all) of ``docs`` with ``pieces`` (ids of the best segmentation), ``best_scores`` and ``round_trip``.
+    """Columns ``keep`` (default: all) of ``docs`` with ``pieces`` (ids of the best segmentation), ``best_scores``, ``alternatives`` and ``round_trip``.
 
     ``model`` is the path of a model file on the driver; Spark ships it to
     the executors. ``best_scores`` has the scores of up to ``BEST``
-    segmentations. ``round_trip`` tells whether the pieces decode to the text;
-    only texts that hold the space mark U+2581 do not. A null text has null
-    pieces. Columns that bear one of the new names are replaced.
+    segmentations, ``alternatives`` all but the best, in the same order, each
+    as its changes to ``pieces``: from ``at`` on, ``length`` ids give way to
+    ``ids`` (see :func:`segmentation`). ``round_trip`` tells whether all of
+    them decode to the text; only those of texts that hold the space mark
+    U+2581 do not. A null text has nulls. Time and memory grow with the length
+    of a text, also of one without spaces. Columns that bear one of the new
+    names are replaced.
     """
     name = os.path.basename(model)
     docs.sparkSession.sparkContext.addFile(model)
 
     def make(texts: pa.Array) -> list[pa.Array]:
-        ids, scores, same, own = [], [], [], _model(name)
+        ids, scores, others, same, own = [], [], [], [], _model(name)
         for body in texts.to_pylist():
             if body is None:
-                ids.append(None), scores.append(None), same.append(None)
+                ids.append(None), scores.append(None), others.append(None), same.append(None)
                 continue
-            parts, found = own.choices(body)
+            words, parts, found = own.choices(body)
+            starts = list(accumulate(map(len, parts), initial=0)) if len(found) > 1 else []
+            changes = [[(starts[k], len(parts[k]), new) for k, new in sorted(taken.items())] for _, taken in found[1:]]
             ids.append(np.fromiter(chain.from_iterable(parts), np.int32))
             scores.append([score for score, _ in found])
-            same.append(own.decode(chain.from_iterable(parts)) == body)
-        return [pa.array(ids, pa.list_(pa.int32())), pa.array(scores, pa.list_(pa.float64())), pa.array(same, pa.bool_())]
-
-    added = {"pieces": "array<int>", "best_scores": "array<double>", "round_trip": "boolean"}
+            others.append(changes)
+            changed = {(k, new) for _, taken in found[1:] for k, new in taken.items()}
+            same.append(own.decode(chain.from_iterable(parts)) == body and all(own.spell(new) == own.spell(parts[k]) for k, new in changed))
+        kind = pa.list_(pa.list_(pa.struct([("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])))
+        return [pa.array(ids, pa.list_(pa.int32())), pa.array(scores, pa.list_(pa.float64())), pa.array(others, kind), pa.array(same, pa.bool_())]
+
+    added = {
+        "pieces": "array<int>", "best_scores": "array<double>",
+        "alternatives": "array<array<struct<at:int,length:int,ids:array<int>>>>", "round_trip": "boolean",
+    }
     return add_columns(docs, text, docs.columns if keep is None else keep, added, make)
 
 
+def segmentation(n: int) -> Column:
+    """The ids of the ``n``-th best segmentation (from 1) of encoded texts, null if there are fewer."""
+    best, changes = F.col("pieces"), F.get("alternatives", F.lit(n - 2))
+    if n == 1:
+        return best
+    # From the last change to the first, so that the places of the others still hold.
+    return F.when(changes.isNotNull(), F.aggregate(F.reverse(changes), best, lambda ids, c: F.concat(
+        F.slice(ids, F.lit(1), c["at"]), c["ids"], F.slice(ids, c["at"] + c["length"] + 1, F.size(ids))
+    )))
+
+
 def decode(encoded: DataFrame, model: str, pieces: str = "pieces") -> DataFrame:
     """``encoded`` with ``text``, decoded from ``pieces``; null pieces give null."""
     name = os.path.basename(model)
