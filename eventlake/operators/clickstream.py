@@ -407,14 +407,15 @@ def referrer_part_columns(r: Column) -> dict[str, Column]:
     """Host, path, query and ``id`` parameter of an absolute http, https or ftp URL.
 
     All four are NULL unless the text starts with such a scheme (any case).
-    Pipes and other odd characters are kept as text.
+    From the first ``#`` on, the text belongs to no part. Pipes and other odd
+    characters are kept as text.
     """
     absolute = r.rlike(r"^(?i)(https?|ftp)://")
-    rest = F.regexp_extract(r, r"(?s)^[A-Za-z]+://(.*)\z", 1)
-    host = F.regexp_extract(rest, r"^([^/?#]*)", 1)
-    path = F.regexp_extract(rest, r"^[^/?#]*(/[^?#]*)?", 1)
+    rest = F.regexp_extract(r, r"^[A-Za-z]+://([^#]*)", 1)
+    host = F.regexp_extract(rest, r"^([^/?]*)", 1)
+    path = F.regexp_extract(rest, r"^[^/?]*(/[^?]*)?", 1)
     has_query = rest.contains("?")
-    query = F.regexp_extract(rest, r"\?([^#]*)", 1)
+    query = F.regexp_extract(rest, r"(?s)\?(.*)\z", 1)
     has_id = query.rlike(r"(^|&)id=")
     query_id = F.regexp_extract(query, r"(^|&)id=([^&]*)", 2)
     return {

@@ -16,10 +16,10 @@ from eventlake.operators import ad_reports as R
 from eventlake.operators import ad_tags as T
 from eventlake.session import fresh_database, fresh_dir, read_lines, read_table, use_utc
 from eventlake.sinks.reports import append_report
-from eventlake.sinks.tables import upsert_parquet
+from eventlake.sinks.store import KeyedStore
 from eventlake.sources.ad_log import parse_ad_log, parse_tag_dictionary
 
-CELL_KEY = ["row_key", "column_family", "qualifier"]
+CELL_KEY = ("row_key", "column_family", "qualifier")
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,8 +201,9 @@ def ad_tag_popularity(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_profiles(decoded: DataFrame, path: str) -> DataFrame:
     """Upsert one cell per user and tag into the profile cell table at ``path``."""
-    table = upsert_parquet(decoded.sparkSession, T.profile_cells(decoded), path, CELL_KEY)
-    return table.select("row_key", "column_family", "qualifier", "value")
+    cells = KeyedStore(path, "row_key string, column_family string, qualifier string, value string", CELL_KEY)
+    cells.write(T.profile_cells(decoded))
+    return cells.read(decoded.sparkSession)
 
 
 def ad_profile_upsert(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

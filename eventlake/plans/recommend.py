@@ -90,9 +90,11 @@ def rec_cold_start_items(spark: SparkSession, folder: str, fraction: float = 0.2
     return M.cold_start_items(M.popular_items(_ratings(spark, folder)), _items(spark, folder), fraction, seed)
 
 
-def rec_split_modulo(spark: SparkSession, folder: str) -> DataFrame:
-    """Ratings with train / validation / test by epoch digit."""
-    return M.split_modulo(_ratings(spark, folder))
+def rec_split_modulo(spark: SparkSession, folder: str, report_dir: str | None = None) -> DataFrame:
+    """Ratings with train / validation / test by epoch digit; writes the size of each split."""
+    split = M.split_modulo(_ratings(spark, folder))
+    M.split_sizes(split).write.mode("overwrite").parquet(f"{report_dir or fresh_dir(spark, 'split-report')}/split_sizes")
+    return split
 
 
 def rec_split_random(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
@@ -196,8 +198,7 @@ def rec_recommend_unseen(spark: SparkSession, folder: str, k: int = 50) -> DataF
 def rec_als_job(spark: SparkSession, folder: str, report_dir: str | None = None, k: int = 50) -> DataFrame:
     """The full recommender run; writes split sizes, trials and lift, returns recommendations."""
     report_dir = report_dir or fresh_dir(spark, "recommender-report")
-    split = M.split_modulo(_ratings(spark, folder))
-    M.split_sizes(split).write.mode("overwrite").parquet(f"{report_dir}/split_sizes")
+    rec_split_modulo(spark, folder, report_dir)
     result, train_plus, validation, test = _grid(spark, folder)
     spark.createDataFrame(result.trials, TRIAL_SCHEMA).write.mode("overwrite").parquet(f"{report_dir}/trials")
     M.baseline_lift(train_plus, validation, test, _chosen_rmse(result)).write.mode("overwrite").parquet(

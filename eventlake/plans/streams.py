@@ -1,4 +1,4 @@
-"""Streaming jobs over ``cdn_records`` and ``domain_owners``.
+"""Streaming jobs over ``cdn_records``, ``domain_owners`` and ``node_beat_records``.
 
 Each function starts a Structured Streaming query over the record files in
 ``folder`` (in production: a Kafka topic, see
@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.session import fresh_dir, read_table, use_utc
-from eventlake.streaming import archive, cdn
-from eventlake.streaming.batches import read_or_empty, start_batches
+from eventlake.sinks.tables import read_or_empty
+from eventlake.streaming import archive, cdn, liveness
+from eventlake.streaming.batches import start_batches
 from eventlake.streaming.sources import record_stream
 
 RECORD_FILE = "cdn_records.parquet"
@@ -77,3 +78,13 @@ def stream_minute_archive(
     checkpoint = checkpoint or fresh_dir(spark, "minute-archive-checkpoint")
     archive.start_minute_archive(_records(spark, folder), path, checkpoint, time_col).awaitTermination()
     return spark.read.option("lineSep", "\n").text(path).select("folder", "value")
+
+
+def stream_heartbeat_expiry_stream(spark: SparkSession, folder: str, store: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Every time a node fell silent for more than 15 seconds, from heartbeats as they arrive; survives restarts."""
+    use_utc(spark)
+    store = store or fresh_dir(spark, "expiry-store")
+    checkpoint = checkpoint or fresh_dir(spark, "expiry-checkpoint")
+    beats = spark.readStream.schema(liveness.BEAT_SCHEMA).option("pathGlobFilter", "node_beat_records.parquet").parquet(folder)
+    liveness.start_heartbeat_expiry(spark, beats, store, checkpoint).awaitTermination()
+    return liveness.expiry_store(store).read(spark)

@@ -90,3 +90,15 @@ placed AS (SELECT *, row_number() OVER (PARTITION BY userid, m ORDER BY traffic
 SELECT strftime(m, '%Y-%m') AS month, userid, CAST(sum(traffic) AS BIGINT) AS traffics, CAST(max(traffic) AS BIGINT) AS peak,
        CAST(max(traffic) FILTER (WHERE place = n * 5 // 100 + 1) AS BIGINT) AS p95
 FROM placed GROUP BY 1, 2"""
+
+STREAM_HEARTBEAT_EXPIRY_STREAM_SQL = """
+WITH records AS (SELECT DISTINCT ON (record_offset) * FROM node_beat_records),
+arrived AS (
+  SELECT *, max(ts) OVER (ORDER BY arrival_ts, record_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS top FROM records
+),
+beats AS (SELECT DISTINCT node_id, ts FROM arrived WHERE top IS NULL OR ts >= top - INTERVAL 10 SECOND),
+followed AS (SELECT node_id, ts AS last_seen, lead(ts) OVER (PARTITION BY node_id ORDER BY ts) AS next_seen FROM beats)
+SELECT * FROM followed
+WHERE (next_seen IS NULL OR next_seen > last_seen + INTERVAL 15 SECOND)
+  AND (SELECT max(ts) FROM records) - INTERVAL 10 SECOND > last_seen + INTERVAL 15 SECOND
+"""

@@ -73,7 +73,7 @@ unq AS (
 ),
 parts AS (
   SELECT *, regexp_matches(http_referer, '^(?i)(https?|ftp)://') AS abs_,
-         regexp_extract(http_referer, '^[A-Za-z]+://(.*)$', 1) AS rest_
+         regexp_extract(http_referer, '^[A-Za-z]+://([^#]*)', 1) AS rest_
   FROM unq
 ),
 refparts AS (

@@ -1,17 +1,16 @@
 """Writing results as catalog tables and plain Parquet folders.
 
 These helpers are thin on purpose: Spark's own writers do the work. They
-cover the table lifecycles the jobs need: replace a table, replace only the
-day partitions present in the input, and upsert keyed rows.
+cover the table lifecycles the jobs need: replace a table, and replace only
+the day partitions present in the input.
 """
 
 from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -67,53 +66,17 @@ def append_table(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.table(table)
 
 
-def upsert_parquet(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    key_cols: list[str],
-    bucket_col: str | None = None,
-    buckets: int = 64,
-) -> DataFrame:
-    """Upsert keyed rows into a Parquet folder: a new row replaces the old row
-    with the same key, untouched rows stay, replays change nothing.
-
-    The folder is partitioned by a hash bucket of the key, so an upsert reads
-    and rewrites only the buckets it touches (dynamic partition overwrite)
-    rather than the whole table. Plain Parquet has no transactions: this is
-    safe for one writer at a time.
-    """
-    bucket_col = bucket_col or "_bucket"
-    keyed = updates.dropDuplicates(key_cols).withColumn(
-        bucket_col, F.pmod(F.xxhash64(*key_cols), F.lit(buckets)).cast("int")
-    )
-    existing = _read_if_exists(spark, path)
-    if existing is None:
-        staged = keyed
-    else:
-        touched = keyed.select(bucket_col).distinct()
-        old = existing.join(touched, bucket_col, "left_semi").join(keyed.select(*key_cols), key_cols, "left_anti")
-        # Stage the merged buckets first: the overwrite must not read the files it replaces.
-        staged = _stage(spark, old.unionByName(keyed.select(*existing.columns)))
-    with dynamic_partition_overwrite(spark):
-        staged.write.mode("overwrite").partitionBy(bucket_col).parquet(path)
-    written = _read_if_exists(spark, path)
-    # An upsert of no rows into a new table leaves no files to read a schema from.
-    return written if written is not None else spark.createDataFrame([], keyed.schema)
-
+def read_or_empty(spark: SparkSession, path: str, schema: str, base: str | None = None) -> DataFrame:
+    """The Parquet rows at ``path``, none if nothing was written there yet.
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    Partition columns come from the names of the folders below ``base``
+    (default: below ``path``).
+    """
+    empty = spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema)
     try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
-def _stage(spark: SparkSession, df: DataFrame) -> DataFrame:
-    from eventlake.session import fresh_dir
-
-    staging = fresh_dir(spark, "upsert-stage")
-    df.write.mode("errorifexists").parquet(staging)
-    return spark.read.parquet(staging)
+        return (reader.option("basePath", base) if base else reader).parquet(path).select(empty.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty

@@ -14,43 +14,35 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
-from eventlake.sinks.tables import dynamic_partition_overwrite
+from eventlake.sinks.tables import dynamic_partition_overwrite, read_or_empty
 
 #: Offsets in one folder of seen ids.
 OFFSETS = 1_000_000
 RECORD_ID = ["topic_partition", "record_offset"]
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet rows at ``path``, none if nothing was written there yet."""
-    empty = spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(path).select(empty.columns)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return empty
+SEEN = "record_offset bigint, topic_partition int, range bigint, batch bigint"
 
 
 def new_records(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
     """The records of ``batch`` that no earlier batch had, each once; remembers their ids in ``folder``."""
     place = F.floor(F.col("record_offset") / OFFSETS).alias("range")
-    ids = batch.where("record_offset is not null").select(*RECORD_ID, place).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    touched = ids.select("topic_partition", "range").distinct().collect()
-    for part, span in touched:
-        path = f"{folder}/topic_partition={part}/range={span}"
-        earlier = read_or_empty(spark, path, "record_offset bigint, batch bigint").where(F.col("batch") < batch_id)
-        ids = ids.join(earlier.select(F.lit(part).alias("topic_partition"), "record_offset"), RECORD_ID, "left_anti")
-    with dynamic_partition_overwrite(spark):
-        ids.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("topic_partition", "range", "batch").parquet(folder)
-    fresh = batch.dropDuplicates(RECORD_ID).join(ids.select(*RECORD_ID), RECORD_ID, "left_semi")
-    return fresh.select(batch.columns).unionByName(batch.where("record_offset is null"))
+    ids = batch.where("record_offset is not null").select(*RECORD_ID, place).distinct()
+    touched = [f"topic_partition={part}/range={span}" for part, span in ids.select("topic_partition", "range").distinct().collect()]
+    if touched:
+        # One path that stands for all touched folders, so that no others are listed.
+        path = f"{folder}/{{{','.join(touched)}}}"
+        earlier = read_or_empty(spark, path, SEEN, folder).where(F.col("batch") < batch_id)
+        with dynamic_partition_overwrite(spark):
+            unseen = ids.join(earlier.select(*RECORD_ID), RECORD_ID, "left_anti").withColumn("batch", F.lit(batch_id))
+            unseen.write.mode("overwrite").partitionBy("topic_partition", "range", "batch").parquet(folder)
+        own = read_or_empty(spark, path, SEEN, folder).where(F.col("batch") == batch_id)
+        fresh = batch.dropDuplicates(RECORD_ID).join(own.select(*RECORD_ID), RECORD_ID, "left_semi")
+        return fresh.select(batch.columns).unionByName(batch.where("record_offset is null"))
+    return batch
 
 
 def start_batches(

@@ -9,19 +9,18 @@ micro-batch is processed in ``foreachBatch``:
    highest event time of all earlier batches;
 2. add their per-minute partial sums to the open windows left by the
    previous batch;
-3. add every window that is now closed to the keyed store, and keep the rest
-   as the open-window state of this batch.
-
-Store and state have one folder per batch id, and each batch reads the state
-of the batch before it. A batch that is repeated after a failure therefore
-computes the same rows and replaces its own folders: whenever the job stops,
-nothing is lost or counted twice. A window closes once, so nothing older is
-ever rewritten.
+3. upsert every window that is now closed into the keyed store, and keep the
+   rest as the open-window state of this batch.
+
+The state has one folder per batch id, and each batch reads that of the batch
+before it. A batch that is repeated after a failure therefore computes the
+same rows and writes them under the same ids: whenever the job stops, nothing
+is lost or counted twice. The same holds when the whole stream is run again
+with a new checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +28,9 @@ from pyspark.storagelevel import StorageLevel
 
 from eventlake.operators import traffic as T
 from eventlake.session import materialize
-from eventlake.streaming.batches import read_or_empty, start_batches
+from eventlake.sinks.store import KeyedStore
+from eventlake.sinks.tables import read_or_empty
+from eventlake.streaming.batches import start_batches
 
 OPEN_SCHEMA = "_start timestamp, key string, traffics bigint, domains array<string>"
 
@@ -52,7 +53,7 @@ def _process(
     batch: DataFrame,
     batch_id: int,
     state_dir: str,
-    store: str,
+    store: KeyedStore,
     key: str,
     owners: DataFrame | None,
     delay_s: int,
@@ -97,7 +98,7 @@ def _process(
         )
         if echo:
             rows.show(truncate=False)
-        rows.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+        store.write(rows)
         still_open.write.mode("overwrite").parquet(f"{state_dir}/open/batch={batch_id}")
         spark.createDataFrame([(highest,)], META_SCHEMA).write.mode("overwrite").parquet(f"{state_dir}/meta/batch={batch_id}")
         merged.unpersist()
@@ -121,7 +122,7 @@ def start_traffic_job(
 
     ``key`` is ``domain`` or, with ``owners`` (the ``id, user_id, domain``
     table, read once at start; the highest id per domain wins), ``userid``.
-    Results are added to the Parquet store at ``store`` under the id
+    Results are upserted into the store at ``store`` under the id
     ``<time>-<key>``; ``checkpoint`` holds the query progress and window state.
     """
     static_owners = None
@@ -129,16 +130,21 @@ def start_traffic_job(
         # One owner per domain (the latest assignment), loaded once when the job starts.
         static_owners = materialize(T.latest_owners(owners), "owners")
     state_dir = f"{checkpoint}/window_state"
+    table = traffic_store(store, key, owners is not None)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         events = T.clean(batch, keep_arrival=True)
-        _process(spark, events, batch_id, state_dir, store, key, static_owners, delay_s, window_s, echo)
+        _process(spark, events, batch_id, state_dir, table, key, static_owners, delay_s, window_s, echo)
 
     return start_batches(records, checkpoint, each_batch, available_now)
 
 
+def traffic_store(path: str, key: str = "domain", with_domains: bool = False) -> KeyedStore:
+    """The table of closed windows at ``path``: ``id``, ``time``, the key, its domains if wanted, and ``traffics``."""
+    domains = "domains array<string>, " if with_domains else ""
+    return KeyedStore(path, f"id string, time string, {key} string, {domains}traffics bigint", ("id",))
+
+
 def read_store(spark: SparkSession, store: str, key: str = "domain", with_domains: bool = False) -> DataFrame:
     """The keyed result store as ``(id, time, <key>, [domains], traffics)``."""
-    cols = ["id", "time", key] + (["domains"] if with_domains else []) + ["traffics"]
-    kinds = {"domains": "array<string>", "traffics": "bigint"}
-    return read_or_empty(spark, store, ", ".join(f"{c} {kinds.get(c, 'string')}" for c in cols))
+    return traffic_store(store, key, with_domains).read(spark)

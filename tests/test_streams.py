@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlake.plans import streams as S
 from eventlake.plans import traffic as P
-from eventlake.streaming import cdn
+from eventlake.streaming import cdn, liveness
 from eventlake.streaming.batches import start_batches
 from eventlake.streaming.sources import record_stream
 from tests.conftest import data_dir
@@ -71,29 +72,46 @@ def test_stream_lines_and_archive(spark):
     assert_same(archived, expected)
 
 
-def test_streaming_heartbeat_expiry_with_a_late_beat(spark, tmp_path):
-    import datetime as dt
+def _beats(spark, rows):
+    """Heartbeats made up for a test: offset, second of arrival, node and second of the beat."""
+    start = dt.datetime(2024, 3, 1)
+    rows = [(o, start + dt.timedelta(seconds=a), n, None if s is None else start + dt.timedelta(seconds=s)) for o, a, n, s in rows]
+    return spark.createDataFrame(rows, liveness.BEAT_SCHEMA)
 
-    from eventlake.streaming import liveness as SL
 
-    t0 = dt.datetime(2024, 3, 1)
+def _expiries(spark, source, target):
+    stream = spark.readStream.schema(liveness.BEAT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(source / "*"))
+    liveness.start_heartbeat_expiry(spark, stream, str(target / "store"), str(target / "ckpt")).awaitTermination()
+    seconds = [F.date_diff(c, F.lit("2024-03-01")) * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c) for c in ("last_seen", "next_seen")]
+    return sorted(tuple(r) for r in liveness.expiry_store(str(target / "store")).read(spark).select("node_id", *seconds).collect())
 
-    def beats(secs):
-        return [("a", t0 + dt.timedelta(seconds=s)) for s in secs]
 
-    # Three landed files; 38 arrives after 40 but within the 10 s lateness.
-    for i, rows in enumerate([beats([0, 15, 31, 40]), beats([38, 60, 100]), beats([130, 200])]):
-        spark.createDataFrame(rows, "node_id string, ts timestamp").coalesce(1).write.parquet(str(tmp_path / f"in/p{i}"))
-    stream = spark.readStream.schema("node_id string, ts timestamp").option("maxFilesPerTrigger", 1).parquet(
-        str(tmp_path / "in/*")
-    )
-    SL.start_heartbeat_expiry(spark, stream, str(tmp_path / "store"), str(tmp_path / "ckpt")).awaitTermination()
-    got = sorted((r.last_seen, r.next_seen) for r in SL.read_expiries(spark, str(tmp_path / "store")).collect())
+def test_silences_are_reported_once_certain_and_filled_in_on_return(spark, tmp_path):
+    # 38 comes after 40, but in time; 5 comes after 60 and is too late; 0 is delivered twice.
+    files = [[(0, 0, "a", 0), (1, 1, "b", 0), (2, 2, "a", 15), (3, 3, "a", 31), (4, 4, "a", 40)], [(5, 5, "a", 38), (0, 0, "a", 0), (6, 6, "a", 60), (7, 7, "b", 5)], [(8, 8, "a", 100), (9, 9, "b", 120), (10, 10, "c", None)]]
+    want = [
+        [("b", 0, None)],
+        [("a", 15, 31), ("b", 0, None)],
+        [("a", 15, 31), ("a", 40, 60), ("a", 60, 100), ("b", 0, 120)],
+    ]
+    for i, rows in enumerate(files):
+        _beats(spark, rows).coalesce(1).write.parquet(str(tmp_path / f"in/p{i}"))
+        assert _expiries(spark, tmp_path / "in", tmp_path) == want[i]
 
-    def at(s):
-        return t0 + dt.timedelta(seconds=s)
 
-    assert got == [(at(15), at(31)), (at(40), at(60)), (at(60), at(100)), (at(100), at(130)), (at(130), None)]
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_liveness_does_not_depend_on_batches_and_restarts(spark, tmp_path, folder):
+    folder = data_dir(folder)
+    expected = duck(folder, SQL.STREAM_HEARTBEAT_EXPIRY_STREAM_SQL)
+    assert_same(S.stream_heartbeat_expiry_stream(spark, folder), expected)
+    records = spark.read.parquet(os.path.join(folder, "node_beat_records.parquet"))
+    parts = records.withColumn("part", F.ntile(5).over(Window.orderBy("arrival_ts", "record_offset"))).toPandas()
+    for i in range(1, 6):
+        chunk = parts[parts["part"] == i].drop(columns="part")
+        spark.createDataFrame(chunk, records.schema).select("record_offset", "arrival_ts", "node_id", "ts").coalesce(1).write.parquet(str(tmp_path / f"in/p{i}"))
+        if i in (2, 5):
+            _expiries(spark, tmp_path / "in", tmp_path)
+    assert_same(liveness.expiry_store(str(tmp_path / "store")).read(spark), expected)
 
 
 def test_redelivered_records_count_once(spark, tmp_path):
@@ -169,3 +187,37 @@ def test_a_stream_without_closed_windows_gives_no_rows(spark, tmp_path):
     records = record_stream(spark, "parquet", path=str(tmp_path / "in/*"))
     cdn.start_traffic_job(spark, records, str(tmp_path / "store"), str(tmp_path / "ckpt")).awaitTermination()
     assert cdn.read_store(spark, str(tmp_path / "store")).count() == 0
+
+
+def test_a_replay_with_a_new_checkpoint_changes_nothing_and_other_input_adds_rows(spark, tmp_path):
+    def land(name, hour):
+        lines = [f"s\tc\tE\t2024-03-01 {hour}:{m:02d}:05\tip\td{m % 2}\t{m}\t" for m in range(12)]
+        _records(spark, [(k, 0, k, v) for k, v in enumerate(lines)]).coalesce(1).write.parquet(str(tmp_path / name / "p"))
+
+    def run(source, checkpoint):
+        records = record_stream(spark, "parquet", path=str(tmp_path / source / "*"))
+        cdn.start_traffic_job(spark, records, str(tmp_path / "store"), str(tmp_path / checkpoint)).awaitTermination()
+        return sorted(cdn.read_store(spark, str(tmp_path / "store")).collect())
+
+    land("noon", 12)
+    land("evening", 18)
+    first = run("noon", "ckpt1")
+    assert len(first) == 10 and run("noon", "ckpt2") == first
+    both = run("evening", "ckpt3")
+    assert len(both) == 20 and set(first) < set(both)
+
+
+def test_no_batch_leaves_cached_rows_and_one_join_finds_all_earlier_ids(spark, tmp_path):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = cached().size()
+    for i in range(3):
+        _records(spark, [(k * 1_000_000 + i // 2, k % 50, k, "x") for k in range(300)]).coalesce(1).write.parquet(str(tmp_path / f"in/p{i}"))
+    seen, plans = [], []
+
+    def count(batch, _):
+        plans.append(batch._jdf.queryExecution().optimizedPlan().toString().count("Join"))
+        seen.append(batch.count())
+
+    records = record_stream(spark, "parquet", path=str(tmp_path / "in/*"), max_files_per_trigger=1)
+    start_batches(records, str(tmp_path / "ckpt"), count).awaitTermination()
+    assert seen == [300, 0, 300] and max(plans) <= 1 and cached().size() == before
