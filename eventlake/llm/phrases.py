@@ -38,7 +38,7 @@ COVERED = 80
 #: Phrases that each language keeps.
 BEST = 2000
 #: Words of a block of stored texts; a longer text is a block of its own.
-BLOCK = 1 << 19
+BLOCK = 1 << 17
 #: Phrases that a task counts before it sends its filter on, and most phrases in one range of all filters.
 ENTRIES = 1 << 20
 #: Bits of the map of frequent word pairs, which keeps most rare phrases out of the filters. Its size is fixed.
@@ -77,7 +77,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *lists], ["block", "words", "codes"])
 
     size = 0
-    for batch in batches:
+    for batch in (whole.slice(at, 256) for whole in batches for at in range(0, whole.num_rows, 256)):
         for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
             if lang not in known:
                 known[lang] = Vocabulary(lang, words)
@@ -217,6 +217,7 @@ def count_phrases(texts: DataFrame, least: int, bits: int, pairs: np.ndarray | N
             yield from send(kept)
 
     def send(kept: list[tuple]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()
         found = CountingFilter.of_phrases(*(np.concatenate(k) for k in zip(*kept)))
         yield pa.RecordBatch.from_pylist(list(found.slices(bits)), schema)
 
