@@ -66,41 +66,45 @@ class PieceModel(dict):
     def __init__(self, path: str, best: int = BEST):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.best, ids = best, range(model.vocab_size())
+        #: What other segmentations of words seen lose against the best, and their ids.
+        self.others: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
         self.pieces = [model.id_to_piece(i) for i in ids]
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in ids if model.is_byte(i)}
         self.unknown = model.unk_id()
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         ranked = all(model.get_score(i).is_integer() for i in plain)
         self.scores = {self.pieces[i]: (-math.log(k + 2) if ranked else model.get_score(i), i) for k, i in enumerate(plain)}
-        self.edge = {piece: (len(piece), score, (i,)) for piece, (score, i) in self.scores.items()}
-        self.begun = {p[:n] for p in self.scores for n in range(1, len(p) + 1)}
+        # Beginnings of pieces that are none themselves have no edge.
+        self.edge: dict[str, tuple | None] = {p[:n]: None for p in self.scores for n in range(1, len(p))}
+        self.edge |= {piece: (len(piece), score, (i,)) for piece, (score, i) in self.scores.items()}
         self.parts = next(cut.findall for cut in _PARTS if all(cut.fullmatch(p) for p in self.scores))
         self.worst = min(s for s, _ in self.scores.values()) - UNKNOWN_PENALTY
         raw = {i: bytes([b]) for b, i in self.bytes.items()}
         self.raw = [raw.get(i) or p.encode() for i, p in enumerate(self.pieces)]
 
-    def edges(self, word: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
-        """For each position, the pieces that end there: length, score and ids."""
-        n, edge, begun = len(word), self.edge, self.begun
+    def lattice(self, word: str) -> tuple[list[list[tuple[int, float, tuple[int, ...]]]], list[float]]:
+        """For each position, the pieces that end there (length, score and ids), and the best score from the start to it."""
+        n, get = len(word), self.edge.get
         ending: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(n + 1)]
-        for i in range(n):
-            for j in range(i + 1, n + 1):
-                piece = word[i:j]
-                if piece not in begun:
+        ahead = [0.0] + [-math.inf] * n
+        for i, letter in enumerate(word):
+            so_far = ahead[i]
+            piece, j = get(letter, False), i + 1
+            if not piece:
+                ids = tuple(self.bytes.get(b, self.unknown) for b in letter.encode("utf-8", "replace"))
+                ending[j].append((1, self.worst, ids))
+                ahead[j] = max(ahead[j], so_far + self.worst)
+            while piece is not False:
+                if piece:
+                    ending[j].append(piece)
+                    total = so_far + piece[1]
+                    if total > ahead[j]:
+                        ahead[j] = total
+                if j == n:
                     break
-                if piece in edge:
-                    ending[j].append(edge[piece])
-            if word[i] not in edge:
-                raw = word[i].encode("utf-8", "replace")
-                ending[i + 1].append((1, self.worst, tuple(self.bytes.get(b, self.unknown) for b in raw)))
-        return ending
-
-    def forward(self, ending: list) -> list[float]:
-        """The best score from the start to each position."""
-        ahead = [0.0]
-        for j, edges in enumerate(ending[1:], 1):
-            ahead.append(max([ahead[j - n] + score for n, score, _ in edges]))
-        return ahead
+                j += 1
+                piece = get(word[i:j], False)
+        return ending, ahead
 
     def search(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """Score and ids of the best segmentations of ``word``, best first.
@@ -111,8 +115,7 @@ class PieceModel(dict):
         priorities, the path that has come farthest goes on; scores are
         rounded for this, as their sums depend on the order of the pieces.
         """
-        ending = self.edges(word)
-        ahead = self.forward(ending)
+        ending, ahead = self.lattice(word)
         found: list[tuple[float, tuple[int, ...]]] = []
         waiting: list[tuple] = [(-round(ahead[-1], DIGITS), len(word), 0.0, None)]
         while waiting and len(found) < self.best:
@@ -133,8 +136,7 @@ class PieceModel(dict):
 
     def __missing__(self, word: str) -> tuple[float, float, tuple[int, ...]]:
         """Score of the best segmentation of ``word``, what the second best loses, and the ids of the best."""
-        ending = self.edges(word)
-        ahead = self.forward(ending)
+        ending, ahead = self.lattice(word)
         behind = [-math.inf] * len(word) + [0.0]
         chosen, second, at = [], -math.inf, len(word)
         for j in range(len(word), 0, -1):
@@ -165,7 +167,11 @@ class PieceModel(dict):
         combined: list[tuple[float, dict[int, tuple[int, ...]]]] = [(0.0, {})]
         for loss, k in heapq.nsmallest(self.best - 1, zip(losses, range(len(words)))):
             if loss < math.inf:
-                others = [(scores[k] - s, c) for s, c in self.search(words[k]) if c != ids[k]][: self.best - 1]
+                others = self.others.get(words[k])
+                if others is None:
+                    others = [(max(0.0, scores[k] - s), c) for s, c in self.search(words[k]) if c != ids[k]][: self.best - 1]
+                    if len(self.others) < KEPT_WORDS and len(words[k]) <= KEPT_LENGTH:
+                        self.others[words[k]] = others
                 more = [(lost + loses, taken | {k: c}) for lost, taken in combined for loses, c in others]
                 combined = heapq.nsmallest(self.best, combined + more, key=lambda x: x[0])
         return words, ids, [(total - lost, taken) for lost, taken in combined]
