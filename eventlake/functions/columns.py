@@ -63,6 +63,20 @@ def safe_ratio(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(col_of(num).cast("double"), col_of(den).cast("double"))
 
 
+def exact_ratio_desc(num: Column, den: Column) -> list[Column]:
+    """Sort keys for ``num / den``, largest first, by exact value.
+
+    Both are positive integers, ``den`` below 2**31. Two such fractions that
+    differ do so within 62 binary places: the keys are the whole part and two
+    times 31 places.
+    """
+    keys = []
+    for _ in range(3):
+        keys.append(F.call_function("div", num, den).desc())
+        num = F.pmod(num, den) * F.lit(1 << 31)
+    return keys
+
+
 def money_thousandths(c: Column | str) -> Column:
     """A summed decimal amount divided by 1000, rounded half up to 2 places, as a double."""
     return F.round(col_of(c), -1).cast("double") / 1000

@@ -271,17 +271,31 @@ def _session_buckets(hits: DataFrame, gap_s: int, *found: Column) -> DataFrame:
     return buckets.withColumn("_opens", F.coalesce(F.col("_from") - F.lag("_to").over(by_addr) >= gap_s, F.lit(True)))
 
 
-def visits(hits: DataFrame, with_datestr: bool = False, gap_s: int = SESSION_GAP_S) -> DataFrame:
-    """One row per session of valid hits: entry and exit time and page, entry referrer, page count."""
+def session_summaries(hits: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """One row per session of valid hits: ``remote_addr``, times ``_from`` and ``_to`` (seconds), ``_first`` and ``_last`` hit, ``_n`` hits."""
     hit = F.struct(*HIT_ORDER)
-    buckets = _session_buckets(hits, gap_s, F.min(hit).alias("_first"), F.max(hit).alias("_last"))
-    upto = Window.partitionBy("remote_addr").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = buckets.withColumn("_session", F.count_if("_opens").over(upto))
-    agg = numbered.groupBy("remote_addr", "_session").agg(
-        F.min("_from").alias("_from"), F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("_n")
-    )
+    return join_sessions(_session_buckets(hits, gap_s, F.min(hit).alias("_first"), F.max(hit).alias("_last")))
+
+
+def join_sessions(parts: DataFrame, *found: Column) -> DataFrame:
+    """Parts of sessions put together, from each that ``_opens`` a session to the next, with aggregates ``found``."""
+    upto = Window.partitionBy("remote_addr").orderBy("_from").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = parts.withColumn("_session", F.count_if("_opens").over(upto))
+    return numbered.groupBy("remote_addr", "_session").agg(
+        F.min("_from").alias("_from"), F.max("_to").alias("_to"), F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+        F.sum("_n").alias("_n"), *found,
+    ).drop("_session")
+
+
+def session_id() -> Column:
+    """A session's name: its address and the second of its first hit."""
+    return F.concat("remote_addr", F.lit("#"), F.col("_from").cast("string"))
+
+
+def visit_rows(sessions: DataFrame, with_datestr: bool = False) -> DataFrame:
+    """Session summaries as visits."""
     cols = [
-        F.concat("remote_addr", F.lit("#"), F.col("_from").cast("string")).alias("session"),
+        session_id().alias("session"),
         "remote_addr",
         F.col("_first.time_local").alias("in_time"),
         F.col("_last.time_local").alias("out_time"),
@@ -292,7 +306,12 @@ def visits(hits: DataFrame, with_datestr: bool = False, gap_s: int = SESSION_GAP
     ]
     if with_datestr:
         cols.append(F.col("_first.datestr").alias("datestr"))
-    return agg.select(*cols)
+    return sessions.select(*cols)
+
+
+def visits(hits: DataFrame, with_datestr: bool = False, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """One row per session of valid hits: entry and exit time and page, entry referrer, page count."""
+    return visit_rows(session_summaries(hits, gap_s), with_datestr)
 
 
 # --------------------------------------------------------------------------- metrics

@@ -2,14 +2,12 @@
 
 Everything but model fitting is DataFrame work: splits are pure functions of
 each row (no shuffle), summaries and top-k lists are partially aggregated
-groupings, and recommendations ask the fitted model for short lists, and for
-longer ones only where these do not settle the result.
+groupings, and recommendations score only items that can still reach a list.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -17,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from eventlake.functions.columns import exact_ratio_desc
+from eventlake.operators.top_items import top_items
 from eventlake.session import materialize
 
 RATING_COLUMNS = ["user", "item", "rating"]
@@ -245,49 +245,56 @@ def baseline_lift(train_plus: DataFrame, validation: DataFrame, test: DataFrame,
     )
 
 
-def _ranked(recs: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
-    return recs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-
-
-def _best_items(model: ALSModel, users: DataFrame, k: int, eligible: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The ``k`` best ``eligible`` items per user, ties to the smaller item.
-
-    The model's own lists are short and cut ties anywhere. Users whose list
-    leaves fewer than ``k`` items, or ends on the score of the last one, are
-    asked again for a list four times as long, until it holds every item.
-    """
-    items, size, done = model.itemFactors.count(), 2 * k, None
-    users = users.select("user").distinct()
-    while True:
-        lists = model.recommendForUserSubset(users, min(size, items)).select("user", F.inline("recommendations"))
-        flat = materialize(lists.select("user", "item", F.col("rating").cast("double").alias("score")), "recommended")
-        ranked = materialize(_ranked(eligible(flat), k), "ranked")
-        ends = flat.groupBy("user").agg(F.min("score").alias("_end"))
-        found = ranked.groupBy("user").agg(F.min("score").alias("_last"), F.count("*").alias("_n"))
-        unsure = ends.join(found, "user", "left").where("_n is null or _n < %d or _last <= _end" % k).select("user")
-        if size >= items or unsure.isEmpty():
-            return ranked if done is None else done.unionByName(ranked)
-        sure = ranked.join(unsure, "user", "left_anti")
-        done = sure if done is None else done.unionByName(sure)
-        users, size = unsure, 4 * size
-
-
 def recommend_top(model: ALSModel, users: DataFrame, items: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best-scored items per user, rated ones included, with titles."""
-    titled = _best_items(model, users, k, lambda flat: flat).join(items.select("item", "title"), "item", "left")
-    return titled.select("user", F.col("rank").cast("int").alias("rank"), "item", "title", "score")
+    known = model.userFactors.join(users.select(F.col("user").alias("id")).distinct(), "id", "left_semi")
+    titled = top_items(known, model.itemFactors, k).join(items.select("item", "title"), "item", "left")
+    return titled.select("user", "rank", "item", "title", "score")
 
 
 def recommend_unseen(
     model: ALSModel, users: DataFrame, items: DataFrame, seen: DataFrame, k: int = 50
 ) -> DataFrame:
     """The ``k`` best-scored catalogue items each user has not rated, with titles."""
-    seen_pairs = seen.join(users.select("user").distinct(), "user", "left_semi").select("user", "item").distinct()
-    catalogue = items.select("item", "title")
+    known = model.userFactors.join(users.select(F.col("user").alias("id")).distinct(), "id", "left_semi")
+    listed = model.itemFactors.join(items.select(F.col("item").alias("id")), "id", "left_semi")
+    own = seen.join(users.select("user").distinct(), "user", "left_semi").select("user", "item")
+    titled = top_items(known, listed, k, own).join(items.select("item", "title"), "item")
+    return titled.select("user", "rank", "item", "title", "score")
+
 
-    def unseen(flat: DataFrame) -> DataFrame:
-        return flat.join(seen_pairs, ["user", "item"], "left_anti").join(catalogue, "item", "inner")
+# --------------------------------------------------------------------------- similar items
 
-    best = _best_items(model, users, k, unseen)
-    return best.select("user", F.col("rank").cast("int").alias("rank"), "item", "title", "score")
+#: Liked items of one user whose pairs are made in one step.
+TOGETHER = 256
+
+
+def similar_items(ratings: DataFrame, items: DataFrame, k: int = 10, least: float = 4) -> DataFrame:
+    """For every item the ``k`` others most often liked by the same users: by the cosine of their likes, with titles.
+
+    A user likes an item that it ever rated ``least`` or more. The items of a
+    very active user are cut into parts, and each two parts are a piece of
+    work of their own, so the pairs of one user are spread over many tasks.
+    Equal similarities, compared as exact fractions, go to the smaller item.
+    """
+    listed = items.groupBy("item").agg(F.min("title").alias("title"))
+    likes = ratings.where(F.col("rating") >= least).select("user", "item").distinct().join(listed.select("item"), "item", "left_semi")
+    likes = materialize(likes, "likes")
+    likers = likes.groupBy("item").agg(F.count("*").alias("n"))
+    sizes = likes.groupBy("user").agg(F.ceil(F.count("*") / TOGETHER).alias("parts"))
+    parts = likes.join(sizes, "user").groupBy("user", "parts", F.pmod(F.xxhash64("item"), "parts").alias("part")).agg(F.collect_list("item").alias("items"))
+
+    each = parts.select("user", "part", "items", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other"))
+    met = each.groupBy("user", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b")).agg(
+        F.min_by("items", "part").alias("x"), F.max_by("items", "part").alias("y")
+    )
+    two = F.flatten(F.transform("x", lambda i: F.transform("y", lambda j: F.struct(F.least(i, j).alias("i"), F.greatest(i, j).alias("j"), (i < j).alias("up")))))
+    pairs = met.select("a", "b", F.inline(two)).where("i != j and (a != b or up)").groupBy("i", "j").agg(F.count("*").alias("common"))
+
+    way = F.array(*[F.struct(F.col(a).alias("item"), F.col(b).alias("similar_item")) for a, b in ("ij", "ji")])
+    both = pairs.select("common", F.inline(way)).join(likers.withColumnsRenamed({"item": "similar_item", "n": "others"}), "similar_item")
+    nearest = Window.partitionBy("item").orderBy(*exact_ratio_desc(F.col("common") * F.col("common"), F.col("others")), "similar_item")
+    ranked = both.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+    return ranked.join(likers, "item").join(listed.select(F.col("item").alias("similar_item"), F.col("title").alias("similar_title")), "similar_item").select(
+        "item", "rank", "similar_item", "similar_title", "common", (F.col("common") / F.sqrt(F.col("n").cast("double") * F.col("others"))).alias("similarity")
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators import ad_reports as R
 from eventlake.operators import ad_tags as T
+from eventlake.operators.attribution import attributed_clicks
 from eventlake.session import fresh_database, fresh_dir, read_lines, read_table, use_utc
 from eventlake.sinks.reports import append_report
 from eventlake.sinks.store import KeyedStore
@@ -93,6 +94,12 @@ def ad_frequency_job(spark: SparkSession, folder: str) -> DataFrame:
     return R.reach_by_frequency(known)
 
 
+def ad_click_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """For every ad click the impression that led to it, the same user's latest one from the same advertiser."""
+    use_utc(spark)
+    return attributed_clicks(parse_ad_log(read_table(spark, folder, "ad_log").select("line").distinct()))
+
+
 def ad_region_count_job(
     spark: SparkSession,
     folder: str,

@@ -219,3 +219,15 @@ seen AS (
   FROM e WHERE iseffective = 1 GROUP BY ALL)
 SELECT advertisersid, exposures, count(*) AS users, count(*) FILTER (clicks > 0) AS clickers, count(*) FILTER (clicks > 0) / count(*) AS click_share
 FROM seen WHERE person <> 'UnKnown' AND exposures > 0 GROUP BY ALL"""
+
+AD_CLICK_ATTRIBUTION_SQL = f"""WITH e AS ({AD_INGEST_SQL.replace("FROM ad_log", "FROM (SELECT DISTINCT line FROM ad_log)")}),
+known AS (
+  SELECT {_IDENTITY} AS person, advertisersid, sessionid, requestmode, CAST(try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS t
+  FROM e WHERE iseffective = 1 AND requestmode IN (2, 3) AND regexp_full_match(requestdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+),
+events AS (SELECT * FROM known WHERE person <> 'UnKnown' AND t IS NOT NULL),
+shown AS (SELECT person, advertisersid, t, min(sessionid) AS sessionid FROM events WHERE requestmode = 2 GROUP BY ALL)
+SELECT c.person AS userid, c.advertisersid, c.sessionid AS click_session, c.t AS click_time,
+       i.sessionid AS imp_session, i.t AS imp_time, date_diff('second', i.t, c.t) AS delay_s
+FROM (SELECT * FROM events WHERE requestmode = 3) c
+ASOF LEFT JOIN shown i ON c.person = i.person AND c.advertisersid = i.advertisersid AND c.t >= i.t"""

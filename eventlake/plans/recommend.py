@@ -108,6 +108,11 @@ def rec_add_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return M.add_ratings(train, _answers(spark, folder))
 
 
+def rec_similar_items_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every item the ten items most often liked by the same users, with titles."""
+    return M.similar_items(_ratings(spark, folder), _items(spark, folder), k)
+
+
 # --------------------------------------------------------------------------- mean predictor checks
 
 

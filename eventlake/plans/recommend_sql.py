@@ -79,3 +79,19 @@ SELECT count(*) AS n, sqrt(avg((rating - prediction) ^ 2)) AS rmse, avg(abs(rati
 
 REC_FALSE_POSITIVES_SQL = f"""{_ITEM_MEAN}
 SELECT count(*) FILTER (WHERE rating <= 1 AND prediction >= 4) AS n FROM scored"""
+
+REC_SIMILAR_ITEMS_SQL = f"""WITH {RATINGS_CTE}, {ITEMS_CTE},
+titles AS (SELECT item, min(title) AS title FROM items GROUP BY item),
+likes AS (SELECT DISTINCT "user", item FROM ratings WHERE rating >= 4 AND item IN (SELECT item FROM items)),
+likers AS (SELECT item, count(*) AS n FROM likes GROUP BY item),
+pairs AS (
+  SELECT a.item, b.item AS similar_item, count(*) AS common
+  FROM likes a JOIN likes b ON a."user" = b."user" AND a.item <> b.item GROUP BY ALL
+),
+ranked AS (
+  SELECT p.*, a.n * b.n AS nn,
+         row_number() OVER (PARTITION BY p.item ORDER BY common::HUGEINT * common * 1000000000000000000 // b.n DESC, similar_item) AS rank
+  FROM pairs p JOIN likers a ON a.item = p.item JOIN likers b ON b.item = p.similar_item
+)
+SELECT r.item, CAST(rank AS INTEGER) AS rank, similar_item, title AS similar_title, common, common / sqrt(nn) AS similarity
+FROM ranked r JOIN titles t ON t.item = r.similar_item WHERE rank <= 10"""

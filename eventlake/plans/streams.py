@@ -1,4 +1,4 @@
-"""Streaming jobs over ``cdn_records``, ``domain_owners`` and ``node_beat_records``.
+"""Streaming jobs over ``cdn_records``, ``domain_owners``, ``node_beat_records`` and ``access_log``.
 
 Each function starts a Structured Streaming query over the record files in
 ``folder`` (in production: a Kafka topic, see
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.session import fresh_dir, read_table, use_utc
 from eventlake.sinks.tables import read_or_empty
-from eventlake.streaming import archive, cdn, liveness
+from eventlake.streaming import archive, cdn, liveness, status
 from eventlake.streaming.batches import start_batches
 from eventlake.streaming.sources import record_stream
 
@@ -88,3 +88,13 @@ def stream_heartbeat_expiry_stream(spark: SparkSession, folder: str, store: str
     beats = spark.readStream.schema(liveness.BEAT_SCHEMA).option("pathGlobFilter", "node_beat_records.parquet").parquet(folder)
     liveness.start_heartbeat_expiry(spark, beats, store, checkpoint).awaitTermination()
     return liveness.expiry_store(store).read(spark)
+
+
+def weblog_live_status_job(spark: SparkSession, folder: str, store: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Hits and bytes per minute and response status, from the access log as it grows; survives restarts."""
+    use_utc(spark)
+    store = store or fresh_dir(spark, "status-store")
+    checkpoint = checkpoint or fresh_dir(spark, "status-checkpoint")
+    lines = spark.readStream.schema("line string, log_day string").option("pathGlobFilter", "access_log.parquet").parquet(folder)
+    status.start_status_job(lines, store, checkpoint).awaitTermination()
+    return status.status_store(store).read(spark)

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators import clickstream as cs
+from eventlake.operators import daily_sessions, visitors
 from eventlake.operators.funnel import conversion
+from eventlake.operators.paths import frequent_paths
 from eventlake.sinks import delimited
 from eventlake.sinks.tables import overwrite_partitions, replace_table
 from eventlake.session import fresh_database, fresh_dir, materialize, read_lines, read_table, use_utc
@@ -201,6 +203,30 @@ def weblog_retention_job(spark: SparkSession, folder: str) -> DataFrame:
     return cs.retention(_valid(spark, folder))
 
 
+def weblog_daily_sessions_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Visits from one day's log file per run, right across midnight, across runs and with late lines."""
+    use_utc(spark)
+    lines, pages = read_table(spark, folder, "access_log"), _pages(spark, folder)
+    store = daily_sessions.session_store(path or fresh_dir(spark, "sessions"))
+    for (day,) in lines.select("log_day").distinct().orderBy("log_day").collect():
+        own = lines.where(F.col("log_day").eqNullSafe(day))
+        daily_sessions.add_file(store, cs.valid_hits(parse_access_log(own), pages), str(day))
+    return daily_sessions.stored_visits(store, spark)
+
+
+def weblog_visitors_between(spark: SparkSession, folder: str, path: str | None = None, ranges: DataFrame | None = None) -> DataFrame:
+    """Unique visitors per page between two days, from stored daily summaries; by default for the 1, 7 and 30 days up to each day."""
+    path = path or fresh_dir(spark, "daily-visitors")
+    visitors.daily_visitors(_valid(spark, folder)).write.mode("overwrite").parquet(path)
+    summaries = spark.read.parquet(path)
+    return visitors.visitors_between(summaries, visitors.trailing_ranges(summaries) if ranges is None else ranges)
+
+
+def weblog_frequent_paths(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
+    """The runs of pages, of any length, that at least one in a hundred sessions walk."""
+    return frequent_paths(_pageviews(spark, folder), min_share)
+
+
 def weblog_detail_job(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Replace the wide detail table, partitioned by day."""
     database = database or fresh_database(spark, "weblog")

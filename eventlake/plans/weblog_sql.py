@@ -182,3 +182,27 @@ steps(step, name, pattern) AS (
 counts AS (SELECT day, step, name, count(*) FILTER (WHERE regexp_matches(walk, pattern)) AS sessions FROM walks, steps GROUP BY 1, 2, 3),
 before AS (SELECT *, coalesce(lag(sessions) OVER (PARTITION BY day ORDER BY step), sessions) AS base FROM counts)
 SELECT day, step, name, sessions, CASE WHEN base = 0 THEN NULL ELSE sessions / base END AS rate FROM before"""
+
+WEBLOG_LIVE_STATUS_SQL = f"""WITH {HITS_CTE}
+SELECT strftime(time_local, '%Y-%m-%d %H:%M') AS minute, status, count(*) AS hits, CAST(coalesce(sum(body_bytes_sent), 0) AS BIGINT) AS bytes
+FROM hits GROUP BY ALL"""
+
+WEBLOG_FREQUENT_PATHS_SQL = f"""WITH RECURSIVE {HITS_CTE}, {VALID_CTE}, {PAGEVIEWS_CTE},
+total AS (SELECT count(DISTINCT session) AS n FROM pv),
+walked AS (
+  SELECT session, visit_step AS step, request AS path, 1 AS pages FROM pv
+  UNION ALL
+  SELECT w.session, pv.visit_step, w.path || ' ' || pv.request, pages + 1
+  FROM walked w JOIN pv ON pv.session = w.session AND pv.visit_step = w.step + 1
+  WHERE pages < 12
+)
+SELECT path, pages, count(DISTINCT session) AS sessions, count(DISTINCT session) / (SELECT n FROM total) AS share
+FROM walked WHERE pages > 1 GROUP BY path, pages
+HAVING count(DISTINCT session) >= 2 AND count(DISTINCT session) * 100 >= (SELECT n FROM total)"""
+
+#: Exact numbers, of which the query returns estimates.
+WEBLOG_VISITORS_BETWEEN_SQL = f"""WITH {HITS_CTE}, {VALID_CTE},
+days AS (SELECT DISTINCT CAST(time_local AS DATE) AS day, request AS page, remote_addr FROM valid),
+ranges AS (SELECT day - (n - 1) AS from_day, day AS to_day FROM (SELECT DISTINCT day FROM days), (VALUES (1), (7), (30)) s(n))
+SELECT CAST(from_day AS DATE) AS from_day, to_day, page, count(DISTINCT remote_addr) AS visitors
+FROM ranges JOIN days ON day BETWEEN from_day AND to_day GROUP BY ALL"""

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Applications whose executors have this package.
+_SHIPPED: set[str] = set()
+
+
 def use_utc(spark: SparkSession) -> None:
     """All wall-clock times in the logs are read and printed as UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -83,3 +90,17 @@ def materialize(df: DataFrame, prefix: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, prefix)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once for each application."""
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="package-")) / f"{package.name}.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for path in package.rglob("*.py"):
+            out.write(path, path.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _SHIPPED.add(context.applicationId)

@@ -48,9 +48,15 @@ def new_records(spark: SparkSession, batch: DataFrame, batch_id: int, folder: st
 def start_batches(
     records: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None], available_now: bool = True, every: str = "10 seconds"
 ) -> StreamingQuery:
-    """Start a query that calls ``process`` with the new records of each micro-batch and the batch's id."""
+    """Start a query that calls ``process`` with the new records of each micro-batch and the batch's id.
+
+    Rows without a column ``record_offset`` are all new.
+    """
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        if "record_offset" not in batch.columns:
+            process(batch, batch_id)
+            return
         stored = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             process(new_records(batch.sparkSession, stored, batch_id, f"{checkpoint}/seen"), batch_id)
