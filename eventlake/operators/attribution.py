@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.columns import parse_utc
+from eventlake.functions.columns import keep_parsed, parse_utc
 from eventlake.operators.ad_tags import UNKNOWN_USER, resolved_user
+from eventlake.session import materialize
 
 BUCKET_S = 3600
 KEY = ["userid", "advertisersid"]
@@ -25,12 +26,13 @@ def attributed_clicks(events: DataFrame, bucket_s: int = BUCKET_S) -> DataFrame:
     Clicks without an impression have NULLs. Events of unknown users, or
     without a valid time, are left out.
     """
-    timed = events.where((F.col("iseffective") == 1) & F.col("requestmode").isin(2, 3)).select(
-        resolved_user().alias("userid"), "advertisersid", "sessionid", parse_utc("requestdate", "yyyy-MM-dd HH:mm:ss").alias("time"),
+    columns = [
+        resolved_user().alias("userid"), F.col("advertisersid"), F.col("sessionid"), parse_utc("requestdate", "yyyy-MM-dd HH:mm:ss").alias("time"),
         (F.col("requestmode") == 3).alias("click"),
-    )
+    ]
+    timed = keep_parsed(events, (F.col("iseffective") == 1) & F.col("requestmode").isin(2, 3), columns)
     known = timed.where((F.col("userid") != UNKNOWN_USER) & F.col("time").isNotNull())
-    known = known.withColumn("_bucket", F.floor(F.unix_seconds("time") / bucket_s))
+    known = materialize(known.withColumn("_bucket", F.floor(F.unix_seconds("time") / bucket_s)), "attribution")
 
     shown = known.where("not click").groupBy(*KEY, "_bucket", "time").agg(F.min("sessionid").alias("sessionid"))
     shown = shown.select(*KEY, "_bucket", "time", F.struct("time", "sessionid").alias("_shown"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators import clickstream as cs
+from eventlake.session import materialize
 from eventlake.sinks.store import KeyedStore
 
 _HIT = (
@@ -27,7 +28,7 @@ def session_store(path: str) -> KeyedStore:
 
 def add_file(store: KeyedStore, hits: DataFrame, file: str, gap_s: int = cs.SESSION_GAP_S) -> None:
     """Bring the sessions in ``store`` up to date with the valid ``hits`` of one ``file``, which counts once."""
-    new = cs.session_summaries(hits, gap_s).withColumn("session", F.lit(None).cast("string"))
+    new = materialize(cs.session_summaries(hits, gap_s), "new-sessions").withColumn("session", F.lit(None).cast("string"))
     kept = store.read(hits.sparkSession).where("_n > 0")
     old = kept.join(new.select("remote_addr").distinct(), "remote_addr", "left_semi")
     by_start = Window.partitionBy("remote_addr").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)

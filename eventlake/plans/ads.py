@@ -97,7 +97,7 @@ def ad_frequency_job(spark: SparkSession, folder: str) -> DataFrame:
 def ad_click_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """For every ad click the impression that led to it, the same user's latest one from the same advertiser."""
     use_utc(spark)
-    return attributed_clicks(parse_ad_log(read_table(spark, folder, "ad_log").select("line").distinct()))
+    return attributed_clicks(parse_ad_log(read_table(spark, folder, "ad_log").select("line").distinct(), on_malformed="drop"))
 
 
 def ad_region_count_job(

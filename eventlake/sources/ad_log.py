@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.columns import DECIMAL_PATTERN, INT_PATTERN, rstrip, strip_ws
+from eventlake.functions.columns import DECIMAL_PATTERN, INT_PATTERN, keep_parsed, rstrip, strip_ws
 
 MIN_FIELDS = 79
 NO_DATE = "unkown"  # the request day and hour of an event without a request time
@@ -170,7 +170,7 @@ def parse_ad_log(lines: DataFrame, line_col: str = "line", on_malformed: str = "
     split = lines.select(fields.alias("_f"))
     typed = split.select(*[values[c].alias(c) for c in AD_COLUMN_NAMES], ok.alias("_ok"))
     if on_malformed == "drop":
-        return typed.where("_ok").drop("_ok")
+        return keep_parsed(typed, F.col("_ok"), [F.col(c) for c in AD_COLUMN_NAMES])
     defaults = {name: F.lit(_ZERO[kind]) for name, kind, _ in AD_COLUMNS}
     return typed.select(
         *[F.when(F.col("_ok"), F.col(c)).otherwise(defaults[c]).cast(k).alias(c) for c, k, _ in AD_COLUMNS]

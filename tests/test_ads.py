@@ -19,6 +19,7 @@ CASES = [
     ("ad_region_report_daily", lambda: S.AD_REGION_REPORT_DAILY_SQL),
     ("ad_hourly_requests", lambda: S.AD_HOURLY_REQUESTS_SQL),
     ("ad_frequency_job", lambda: S.AD_FREQUENCY_SQL),
+    ("ad_click_attribution", lambda: S.AD_CLICK_ATTRIBUTION_SQL),
     ("ad_app_ctr", lambda: S.AD_APP_CTR_SQL),
     ("ad_user_identity", lambda: S.AD_USER_IDENTITY_SQL),
     ("ad_tag_slot", lambda: S.AD_TAG_SLOT_SQL),

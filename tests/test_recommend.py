@@ -24,6 +24,7 @@ CASES = [
     ("rec_add_ratings", S.REC_ADD_RATINGS_SQL, False),
     ("rec_error_metrics", S.REC_ERROR_METRICS_SQL, False),
     ("rec_false_positives", S.REC_FALSE_POSITIVES_SQL, False),
+    ("rec_similar_items_job", S.REC_SIMILAR_ITEMS_SQL, False),
 ]
 
 

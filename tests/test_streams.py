@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from eventlake.plans import streams as S
 from eventlake.plans import traffic as P
-from eventlake.streaming import cdn, liveness
+from eventlake.plans.weblog_sql import WEBLOG_LIVE_STATUS_SQL
+from eventlake.streaming import cdn, liveness, status
 from eventlake.streaming.batches import start_batches
 from eventlake.streaming.sources import record_stream
 from tests.conftest import data_dir
@@ -55,6 +56,16 @@ def test_restart_gives_the_same_store_as_one_run(spark, tmp_path):
     assert replay == sorted(after_restart.collect())
 
 
+def test_status_counts_do_not_depend_on_stops_and_count_equal_lines(spark, tmp_path):
+    lines = spark.read.parquet(f"{data_dir('odd')}/access_log.parquet")
+    store, checkpoint, landing = (str(tmp_path / name) for name in ("store", "ckpt", "landing"))
+    for part in range(3):
+        lines.where(F.pmod(F.xxhash64("line"), F.lit(3)) == part).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        status.start_status_job(stream, store, checkpoint).awaitTermination()
+    assert_same(status.status_store(store).read(spark), duck(data_dir("odd"), WEBLOG_LIVE_STATUS_SQL))
+
+
 def test_owner_job_matches_batch(spark):
     folder = data_dir("odd")
     assert_same(S.cdn_owner_traffic_job(spark, folder).drop("id"), duck(folder, SQL.CDN_OWNER_TRAFFIC_SQL))

@@ -30,6 +30,7 @@ CASES = [
     ("weblog_referrer_hosts", S.WEBLOG_REFERRER_HOSTS_SQL),
     ("weblog_retention_job", S.WEBLOG_RETENTION_SQL),
     ("weblog_funnel_job", S.WEBLOG_FUNNEL_SQL),
+    ("weblog_frequent_paths", S.WEBLOG_FREQUENT_PATHS_SQL),
     ("weblog_referrer_parts", S.WEBLOG_REFERRER_PARTS_SQL),
     ("weblog_detail", S.WEBLOG_DETAIL_SQL),
     ("weblog_hourly_hits", S.WEBLOG_HOURLY_HITS_SQL),
