@@ -8,7 +8,9 @@ positions is found by binary search over span lengths.
 
 A fingerprint is the hash of the whole text and the 64 smallest hashes of
 its spans of 24 characters. The likeness of two fingerprints estimates the
-share of such spans that their texts have in common.
+share of such spans that their texts have in common. Short texts, such as
+titles, have few spans of this length: their fingerprints also hold spans of
+three characters, by which two short texts are compared.
 """
 
 from __future__ import annotations
@@ -31,8 +33,10 @@ PRIME = (1 << 31) - 1
 BASES = (1_103_515_245, 748_932_582)
 #: Characters of the spans that a fingerprint samples, and how many hashes it keeps.
 SPAN, KEPT = 24, 64
-#: Ranges of ids that the documents are dealt to; each is one sort in one task.
-RANGES = 1024
+#: Texts of fewer characters are short, and the spans that short texts are compared by.
+SHORT, SHORT_SPAN = 8 * SPAN, 3
+#: Ranges of ids that the documents are dealt to, at least, and documents in one; each is one sort in one task.
+RANGES, RANGE_ROWS = 1024, 1 << 20
 
 
 def _modulo(x: np.ndarray) -> np.ndarray:
@@ -100,20 +104,35 @@ class PrefixHashes:
                 high = middle - 1
         return low
 
-    def samples(self) -> np.ndarray:
+    def samples(self, length: int = SPAN) -> np.ndarray:
         """The scrambled hashes of its spans, of which a sketch keeps the smallest."""
-        return scramble(self.spans(min(SPAN, self.size))) >> np.uint64(16)
+        return scramble(self.spans(min(length, self.size))) >> np.uint64(16)
 
+    def sketch(self) -> tuple[str, Sketch]:
+        """The fingerprint of the whole text, and its span hashes."""
+        return sketch(self.size, self.span(0, self.size), self.samples(), self.samples(SHORT_SPAN) if self.size < SHORT else None)
 
-def sketch(size: int, whole: int, samples: np.ndarray) -> tuple[str, set[int]]:
+
+#: The smallest hashes of a text's spans, and of its short spans if the text is short.
+Sketch = tuple[set[int], set[int] | None]
+
+
+def sketch(size: int, whole: int, samples: np.ndarray, short: np.ndarray | None = None) -> tuple[str, Sketch]:
     """A fingerprint as text, and its span hashes."""
+    parts = [smallest(s) for s in (samples, short) if s is not None]
+    name = "-".join([f"{size:x}", f"{whole:016x}", *(part.astype(">u8").tobytes().hex() for part in parts)])
+    return name, (set(parts[0].tolist()), None if short is None else set(parts[1].tolist()))
+
+
+def smallest(samples: np.ndarray) -> np.ndarray:
+    """The smallest different hashes, as many as a fingerprint keeps."""
     least = samples
     if len(samples) > 8 * KEPT:
         least = samples[samples < np.uint64((1 << 48) // len(samples) * 4 * KEPT)]
     least = np.unique(least)
     if len(least) < KEPT:
         least = np.unique(samples)
-    return f"{size:x}-{whole:016x}-{least[:KEPT].astype('>u8').tobytes().hex()}", set(least[:KEPT].tolist())
+    return least[:KEPT]
 
 
 class Fingerprint:
@@ -122,9 +141,9 @@ class Fingerprint:
     def __init__(self, text: str):
         self.text, self.hashes = text, PrefixHashes(text)
         self.samples = self.hashes.samples()
-        self.name, self.least = sketch(len(text), self.hashes.span(0, len(text)), self.samples)
+        self.name, self.least = self.hashes.sketch()
 
-    def edited(self, following: Fingerprint) -> tuple[str, str, set[int]]:
+    def edited(self, following: Fingerprint) -> tuple[str, str, Sketch]:
         """The edited text and its sketch.
 
         Its spans are those of the two kept parts, taken as they are, and the
@@ -133,9 +152,8 @@ class Fingerprint:
         text = edited(self.text, following.text)
         kept = len(self.text) - len(self.text) // 2
         taken = len(text) - kept
-        if min(kept, taken) < SPAN:
-            hashes = PrefixHashes(text)
-            return text, *sketch(len(text), hashes.span(0, len(text)), hashes.samples())
+        if min(kept, taken) < SPAN or len(text) < SHORT:
+            return text, *PrefixHashes(text).sketch()
         seam = PrefixHashes(text[kept - SPAN + 1 : kept + SPAN - 1]).samples()
         samples = np.concatenate([self.samples[: kept - SPAN + 1], seam, following.samples[: taken - SPAN + 1]])
         first, second = (
@@ -145,8 +163,9 @@ class Fingerprint:
         return text, *sketch(len(text), first << 31 | second, samples)
 
 
-def likeness(a: set[int], b: set[int]) -> float:
+def likeness(x: Sketch, y: Sketch) -> float:
     """Estimated share, from 0 to 1, of the spans of two sketched texts that both have."""
+    a, b = (x[0], y[0]) if x[1] is None or y[1] is None else (x[1], y[1])
     both, either = a & b, a | b
     if not both:
         return 0.0
@@ -157,8 +176,8 @@ def likeness(a: set[int], b: set[int]) -> float:
 
 def fingerprint_likeness(a: str, b: str) -> float:
     """The likeness of two fingerprints given as text."""
-    parts = [bytes.fromhex(f.rsplit("-", 1)[1]) for f in (a, b)]
-    return 1.0 if a == b else likeness(*(set(np.frombuffer(p, ">u8").tolist()) for p in parts))
+    sketches = [[set(np.frombuffer(bytes.fromhex(part), ">u8").tolist()) for part in f.split("-")[2:]] + [None] for f in (a, b)]
+    return 1.0 if a == b else likeness(*((s[0], s[1]) for s in sketches))
 
 
 def edited(text: str, following: str) -> str:
@@ -172,11 +191,12 @@ def with_next(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     Adds ``_range`` and ``_borrowed``, which marks the copied rows; the last
     range borrows the first row of all. Null keys come last. Only the least
-    row of each range is looked up separately, so at most ``RANGES`` texts
-    travel twice.
+    row of each range is looked up separately, so one text of each range
+    travels twice. The number of ranges grows with the table.
     """
+    ranges = max(RANGES, docs.count() // RANGE_ROWS)
     rows = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    edges = rows.agg(F.percentile_approx("_key", F.array(*[F.lit(i / RANGES) for i in range(1, RANGES)]), 20 * RANGES)).first()[0] or []
+    edges = rows.agg(F.percentile_approx("_key", F.lit([i / ranges for i in range(1, ranges)]), 20 * ranges)).first()[0] or []
     cuts = [-math.inf, *sorted({float(e) for e in edges}), math.inf]
     dealer = Bucketizer(splits=cuts if len(cuts) > 2 else [-math.inf, 0.0, math.inf], inputCol="_id", outputCol="_at", handleInvalid="keep")
     placed = dealer.transform(rows.withColumn("_id", F.col("_key").cast("double"))).withColumn("_range", F.coalesce("_at", F.lit(len(cuts))).cast("int")).drop("_id", "_at")

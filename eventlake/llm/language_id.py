@@ -28,6 +28,8 @@ from eventlake.session import read_table
 ORDER = 4
 #: Labelled documents of each language that a model is fitted on, about; as many calibrate it.
 SAMPLE_TEXTS = 400
+#: Parts in which the drawn texts reach the driver.
+FETCHED = 8
 #: Share of labelled calibration documents that may be rejected.
 REJECTED_SHARE = 0.001
 #: Bits per character above that quantile before a document is rejected.
@@ -249,7 +251,8 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     fitting: dict[str, list[str]] = {}
     checking: dict[str, list[str]] = {}
     chosen = rows.where(drawn).select(lang, text, F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(2)))
-    for name, body, half in chosen.toLocalIterator():
+    # One job draws the texts, however many partitions the table has; the driver then fetches a few parts, one at a time.
+    for name, body, half in chosen.repartition(FETCHED, F.xxhash64(text)).toLocalIterator():
         (checking if half else fitting).setdefault(name, []).append(body)
     for name in set(checking) - set(fitting):
         fitting[name] = checking[name]

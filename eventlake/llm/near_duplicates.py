@@ -10,15 +10,17 @@ A second signature gives all runs the same weight. It estimates the similarity
 of the plain sets, which decides in the end, so texts that repeat the same
 passages a different number of times find each other too.
 
-Texts that agree in all slots of a band of either signature are candidates. Within each band's
-group, only the most similar links are kept; they hold together whatever the
-whole group would. These links are verified on the complete sets, and groups
-of duplicates are the components of what remains.
+Texts that agree in all slots of a band of either signature are candidates.
+Within each band's group, only the most similar links are kept; they hold
+together whatever the whole group would. These links are verified on the
+complete sets. Where one fails, the next ones between the same two parts of
+the group are tried until one holds or none is left. Groups of duplicates are
+the components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +39,8 @@ BANDS, ROWS = 25, 5
 SLOTS = BANDS * ROWS
 #: Estimated similarity from which a candidate is verified: over three standard errors below 0.8.
 CANDIDATE = 0.68
-#: A text links to its nearest one only if that is as similar as this, else to some more.
-CERTAIN, NEAREST = 0.93, 4
-#: Larger groups are compared in pairs of blocks of this many texts.
-GROUP = 2048
+#: Larger groups are compared in pairs of blocks of about this many texts and shingles.
+GROUP, GROUP_SHINGLES = 2048, 1 << 24
 
 _ODD = 0x9E3779B97F4A7C15
 _TABLES: dict[str, np.ndarray] = {}
@@ -103,7 +103,7 @@ def signature(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def sketch(texts: pa.Array) -> list[pa.Array]:
-    """For each text: its checksum, distinct shingles (32 bits each), slots of equal weights (8 bits each) and band keys of both signatures."""
+    """For each text: its checksum, distinct shingles (32 bits each), their number, slots of equal weights (8 bits each) and band keys of both signatures."""
     bodies = ["" if t is None else t for t in texts.to_pylist()]
     copies, sets, slots, bands = [], [], [], []
     mix = np.arange(1, 2 * BANDS + 1, dtype=np.uint64)
@@ -121,61 +121,97 @@ def sketch(texts: pa.Array) -> list[pa.Array]:
         for row in np.concatenate([weighted, equal]).reshape(2 * BANDS, ROWS).T:
             band = scramble(band * np.uint64(_ODD) + row)
         bands.append(band.view(np.int64))
-    return [pa.array(copies, pa.binary()), pa.array(sets, pa.binary()), pa.array(slots, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+    sizes = pa.array([len(s) // 4 for s in sets], pa.int64())
+    return [pa.array(copies, pa.binary()), pa.array(sets, pa.binary()), sizes, pa.array(slots, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
 
 
-def strongest_links(names: np.ndarray, slots: np.ndarray) -> set[tuple[int, int]]:
-    """Links that join a group as all its similar pairs would: a maximum spanning forest, and more where it is uncertain."""
-    n, links = len(names), set()
+def alike(slots: np.ndarray, i: int) -> np.ndarray:
+    """Estimated similarity of text ``i`` to each text, from slots of equal weights."""
+    return ((slots == slots[i]).mean(1) - 1 / 256) / (1 - 1 / 256)
+
+
+def strongest_links(names: tuple[int, ...], slots: tuple[bytes, ...]) -> list[tuple[int, int]]:
+    """The fewest and most similar links that join a group as all its candidates would: a maximum spanning forest."""
+    table = np.frombuffer(b"".join(slots), np.uint8).reshape(-1, SLOTS)
+    n, links, i = len(names), [], 0
     outside = np.ones(n, bool)
     best, to = np.full(n, -1.0), np.zeros(n, np.int64)
-    i = 0
     for step in range(n):
         if step:
             i = int(np.where(outside, best, -2).argmax())
             if best[i] >= CANDIDATE:
-                links.add((int(names[i]), int(names[to[i]])))
+                links.append((names[i], names[to[i]]))
         outside[i] = False
-        alike = ((slots == slots[i]).mean(1) - 1 / 256) / (1 - 1 / 256)
-        alike[i] = -1
-        if CANDIDATE <= alike.max() < CERTAIN:
-            for j in np.argpartition(-alike, min(NEAREST, n - 1))[:NEAREST] if n > NEAREST else range(n):
-                if alike[j] >= CANDIDATE:
-                    links.add((int(names[i]), int(names[j])))
-        closer = alike > best
-        best[closer], to[closer] = alike[closer], i
-    return {(max(a, b), min(a, b)) for a, b in links}
-
-
-def candidates(texts: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` worth verifying among rows with ``row``, ``slots`` and ``bands``."""
-    entries = texts.select("row", F.explode("bands").alias("band"))
-    groups = entries.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("row")).alias("who"), F.min("row").alias("least"))
-    once = groups.where("n > 1").groupBy("n", "who", "least").agg(F.min("band").alias("band")).select("band", F.ceil(F.col("n") / GROUP).alias("blocks"))
+        near = alike(table, i)
+        closer = near > best
+        best[closer], to[closer] = near[closer], i
+    return links
+
+
+def similar(x: bytes, y: bytes) -> bool:
+    """Whether two complete sets of shingles are similar enough."""
+    x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return both >= SIMILARITY * (len(x) + len(y) - both)
+
+
+def missing_links(names: tuple[int, ...], slots: tuple[bytes, ...], sets: tuple[bytes, ...], parts: tuple[int, ...]) -> list[tuple[int, int]]:
+    """True links between ``parts`` of a group that are still apart: candidates are compared until one holds or none is left."""
+    table, own, links = np.frombuffer(b"".join(slots), np.uint8).reshape(-1, SLOTS), np.array(parts), []
+    for i in range(len(names)):
+        if (own == own[i]).all():
+            break
+        near = alike(table, i)
+        near[own == own[i]] = -1
+        for j in np.argsort(-near)[: int((near >= CANDIDATE).sum())]:
+            if own[j] != own[i] and similar(sets[i], sets[j]):
+                links.append((names[i], names[j]))
+                own[own == own[j]] = own[i]
+    return links
+
+
+def groups(texts: DataFrame) -> DataFrame:
+    """The texts (``row``) that share a band, in groups ``band, i, j`` of bounded size; ``n`` share the band in all.
+
+    Texts that share several bands with the same others meet once. Large
+    groups are dealt to blocks, and each two blocks are a group of their own.
+    """
+    entries = texts.select("row", "size", F.explode("bands").alias("band"))
+    found = entries.groupBy("band").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("row")).alias("who"), F.min("row").alias("least"), F.sum("size").alias("size")
+    )
+    blocks = F.ceil(F.greatest(F.col("n") / GROUP, F.col("size") / GROUP_SHINGLES)).alias("blocks")
+    once = found.where("n > 1").groupBy("n", "who", "least", "size").agg(F.min("band").alias("band")).select("band", "n", blocks)
     own = F.pmod(F.xxhash64("row", F.lit("block")), "blocks")
     pair = F.explode(F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j"))))
-    members = entries.join(once, "band").select("row", "band", pair.alias("p")).select("row", "band", "p.i", "p.j").join(texts.select("row", "slots"), "row")
+    return materialize(entries.select("row", "band").join(once, "band").select("band", "n", "row", pair.alias("p")).select("band", "p.i", "p.j", "n", "row"), "groups")
+
+
+def links_within(members: DataFrame, find: Callable[..., list[tuple[int, int]]]) -> DataFrame:
+    """The links ``a``, ``b`` that ``find`` makes from the columns after ``band, i, j`` of each group in ``members``."""
+    names = ["band", "i", "j", "a", "b"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, names, slots = None, [], []
+        last, held = None, []
 
-        def close() -> list[tuple[int, int]]:
-            return list(strongest_links(np.array(names), np.frombuffer(b"".join(slots), np.uint8).reshape(-1, SLOTS))) if len(names) > 1 else []
+        def close() -> list[tuple]:
+            return [(*last, *link) for link in find(*zip(*held))] if len(held) > 1 else []
+
+        def packed(links: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*links) if links else [[]] * 5)], names)
 
         for batch in batches:
             links = []
-            for *group, name, slot in zip(*(c.to_pylist() for c in batch.columns)):
-                if group != last:
+            for band, i, j, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if (band, i, j) != last:
                     links += close()
-                    last, names, slots = group, [], []
-                names.append(name)
-                slots.append(slot)
-            yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links], schema)
-        yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in close()], schema)
+                    last, held = (band, i, j), []
+                held.append(row)
+            yield packed(links)
+        yield packed(close())
 
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-    dealt = members.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j").select("band", "i", "j", "row", "slots")
-    return map_batches(dealt, run, "a bigint, b bigint").distinct()
+    dealt = members.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+    return map_batches(dealt, run, "band bigint, i bigint, j bigint, a bigint, b bigint")
 
 
 def verified(links: DataFrame, texts: DataFrame) -> DataFrame:
@@ -183,11 +219,7 @@ def verified(links: DataFrame, texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both >= SIMILARITY * (len(x) + len(y) - both))
+            keep = [similar(x, y) for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     sets = texts.select("row", "shingles")
@@ -195,6 +227,27 @@ def verified(links: DataFrame, texts: DataFrame) -> DataFrame:
     return map_batches(pairs, run, "a bigint, b bigint")
 
 
+def classes(texts: DataFrame) -> DataFrame:
+    """The class (``component``) of each text (``node``) that has a near duplicate.
+
+    The strongest links of each group are verified first. Where one fails,
+    weaker ones between the same two parts may still hold: they are looked
+    for in groups of three or more whose failed links left them in parts.
+    """
+    members = groups(texts)
+    tried = materialize(links_within(members.join(texts.select("row", "slots"), "row").select("band", "i", "j", "row", "slots"), strongest_links), "candidates")
+    edge = [F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")]
+    held = materialize(verified(tried.select(*edge).distinct(), texts), "links")
+    found = materialize(components(held), "components")
+    part = [found.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in "ab"]
+    apart = tried.join(part[0], "a", "left").join(part[1], "b", "left").where("coalesce(of_a, a) != coalesce(of_b, b)")
+    torn = members.where("n > 2").join(apart.select("band", "i", "j").distinct(), ["band", "i", "j"], "left_semi")
+    parted = torn.join(found.withColumnRenamed("node", "row"), "row", "left").join(texts.select("row", "slots", "shingles"), "row")
+    more = links_within(parted.select("band", "i", "j", "row", "slots", "shingles", F.coalesce("component", "row").alias("part")), missing_links)
+    more = materialize(more.select("a", "b"), "links")
+    return found if more.isEmpty() else components(held.unionByName(more))
+
+
 def group(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document: ``key``, ``class_id`` (the smallest key of its group) and ``stays``, true for one row of a group.
 
@@ -202,14 +255,13 @@ def group(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame
     have no near duplicates. A null text is alone. ``_version``, the hash of
     the text, tells rows with equal keys apart.
     """
-    kinds = {"copy": "binary", "shingles": "binary", "slots": "binary", "bands": "array<bigint>"}
+    kinds = {"copy": "binary", "shingles": "binary", "size": "bigint", "slots": "binary", "bands": "array<bigint>"}
     rows = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_version"), F.col(text).alias("_text"))
     sketches = add_columns(rows, "_text", ["_key", "_version"], kinds, sketch).withColumn("row", F.monotonically_increasing_id())
     sketches = materialize(sketches, "sketches")
     names = materialize(sketches.where("copy is not null").groupBy("copy").agg(F.min("row").alias("text_row")), "texts")
     texts = sketches.where("slots is not null").join(names.select(F.col("text_row").alias("row")), "row", "left_semi")
-    links = materialize(candidates(texts), "candidates")
-    found = components(verified(links, texts))
+    found = classes(texts)
     member = sketches.select("_key", "_version", "row", "copy").join(names, "copy", "left").join(found.withColumnRenamed("node", "text_row"), "text_row", "left")
     classed = materialize(member.select("_key", "_version", "row", F.coalesce("component", "text_row", "row").alias("class")), "classes")
     first = classed.groupBy("class").agg(F.min(F.struct(F.col("_key").isNull(), F.col("_key").alias("k"), F.col("row").alias("r"))).alias("first"))

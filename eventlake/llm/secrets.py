@@ -19,16 +19,16 @@ from pyspark.sql import functions as F
 from eventlake.session import materialize, read_table
 
 KEY = "[A-Za-z0-9+/_-]"
-#: Cuts a text before and after each finding and nowhere inside one; the pieces joined are the text.
-EDGES = f"(?<!{KEY})(?={KEY}{{16}})(?={KEY}*+(?<=[0-9]{KEY}{{0,200}}))|(?!{KEY})(?<={KEY}{{16}})"
+#: Cuts a text before and after each run of 16 key characters or more and nowhere inside one; the pieces joined are the text.
+EDGES = f"(?<!{KEY})(?={KEY}{{16}})|(?!{KEY})(?<={KEY}{{16}})"
 #: Words before a value that say it is a credential.
 NAMES = "pass(word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|credentials?|bearer|auth"
 #: Formats of access keys that providers document.
 FORMATS = "^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abpr]-"
-#: Characters of context on each side.
-CONTEXT = 40
-#: Labelled findings that the forest is fitted on, and texts that its dictionary is drawn from, about.
-SAMPLE_FINDINGS, SAMPLE_TEXTS = 20_000, 2_000
+#: Characters of context on each side, and the pieces that hold them: every second one is a run.
+CONTEXT, AROUND = 40, 6
+#: Labelled findings of each kind, secrets and others, that the forest is fitted on, about.
+SAMPLE_FINDINGS = 10_000
 #: Words of the dictionary.
 WORDS = 500
 MASK = "[secret]"
@@ -51,8 +51,8 @@ def findings(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFr
     found = cut.withColumn("_places", places).where(F.size("_places") > 0).select("_key", "_version", "_pieces", F.explode("_places").alias("piece"))
     return found.select(
         "_key", "_version", "piece", F.get(piece, at).alias("value"),
-        F.right(F.coalesce(F.get(piece, at - 1), F.lit("")), F.lit(CONTEXT)).alias("before"),
-        F.left(F.coalesce(F.get(piece, at + 1), F.lit("")), F.lit(CONTEXT)).alias("after"),
+        F.right(F.array_join(F.slice(piece, F.greatest(at - AROUND, F.lit(0)) + 1, F.least(at, F.lit(AROUND))), ""), F.lit(CONTEXT)).alias("before"),
+        F.left(F.array_join(F.slice(piece, at + 2, F.lit(AROUND)), ""), F.lit(CONTEXT)).alias("after"),
     )
 
 
@@ -62,11 +62,9 @@ def with_labels(found: DataFrame) -> DataFrame:
 
 
 def dictionary(docs: DataFrame, text: str = "text") -> list[str]:
-    """Frequent words of three letters or more in about ``SAMPLE_TEXTS`` texts."""
-    n = docs.count()
-    draw = F.pmod(F.xxhash64(text, F.lit("words")), F.lit(1 << 40)) / float(1 << 40)
-    sample = docs.where(draw < SAMPLE_TEXTS / max(n, 1)).select(F.explode(F.split(F.lower(text), "[^\\p{L}]+")).alias("word"))
-    counts = sample.where(F.length("word") >= 3).groupBy("word").count()
+    """The most frequent words of three letters or more."""
+    words = docs.select(F.explode(F.split(F.lower(text), "[^\\p{L}]+")).alias("word"))
+    counts = words.where(F.length("word") >= 3).groupBy("word").count()
     return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(WORDS).collect()]
 
 
@@ -101,16 +99,20 @@ class SecretModel:
 
 
 def learn(labelled: DataFrame, words: list[str]) -> SecretModel:
-    """Fit on findings with a boolean ``secret``; about ``SAMPLE_FINDINGS`` of them, by the hash of the value."""
+    """Fit on findings with a boolean ``secret``.
+
+    Secrets and others each bring about ``SAMPLE_FINDINGS``, drawn by the hash
+    of their place, so that rare secrets count whatever the size of the corpus.
+    """
     counts = {r.secret: r["count"] for r in labelled.groupBy("secret").count().collect()}
     model = SecretModel(None, words)
     if not counts.get(True) or not counts.get(False):
         return model
-    draw = F.pmod(F.xxhash64("value", F.lit("secrets")), F.lit(1 << 40)) / float(1 << 40)
-    sample = model.describe(labelled.where(draw < SAMPLE_FINDINGS / sum(counts.values()))).withColumn("label", F.col("secret").cast("double"))
-    if sample.select("label").distinct().count() == 2:
-        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample).select("features", "label")
-        model.forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=7).fit(vectors)
+    draw = F.pmod(F.xxhash64("_key", "_version", "piece"), F.lit(1 << 40)) / float(1 << 40)
+    share = F.when(F.col("secret"), SAMPLE_FINDINGS / counts[True]).otherwise(SAMPLE_FINDINGS / counts[False])
+    sample = model.describe(labelled.where(draw < share)).withColumn("label", F.col("secret").cast("double"))
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample).select("features", "label")
+    model.forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=7).fit(vectors)
     return model
 
 
