@@ -125,6 +125,19 @@ def sketch(texts: pa.Array) -> list[pa.Array]:
     return [pa.array(copies, pa.binary()), pa.array(sets, pa.binary()), sizes, pa.array(slots, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
 
 
+def among(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``texts`` whose ``row`` is one of ``rows``.
+
+    Only a bitmap of the rows is sent around, so texts that are not among them
+    are dropped where they are read and never shuffled.
+    """
+    bucket, place = F.bitmap_bucket_number("row"), F.bitmap_bit_position("row")
+    bits = rows.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (place % 8).cast("int")) == 1
+    return texts.join(F.broadcast(bits), bucket == F.col("_bucket")).where(is_set).select(texts.columns)
+
+
 def alike(slots: np.ndarray, i: int) -> np.ndarray:
     """Estimated similarity of text ``i`` to each text, from slots of equal weights."""
     return ((slots == slots[i]).mean(1) - 1 / 256) / (1 - 1 / 256)
@@ -222,7 +235,8 @@ def verified(links: DataFrame, texts: DataFrame) -> DataFrame:
             keep = [similar(x, y) for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = texts.select("row", "shingles")
+    ends = links.select(F.explode(F.array("a", "b")).alias("row"))
+    sets = among(texts.select("row", "shingles"), ends)
     pairs = links.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
     return map_batches(pairs, run, "a bigint, b bigint")
 
@@ -241,8 +255,8 @@ def classes(texts: DataFrame) -> DataFrame:
     found = materialize(components(held), "components")
     part = [found.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in "ab"]
     apart = tried.join(part[0], "a", "left").join(part[1], "b", "left").where("coalesce(of_a, a) != coalesce(of_b, b)")
-    torn = members.where("n > 2").join(apart.select("band", "i", "j").distinct(), ["band", "i", "j"], "left_semi")
-    parted = torn.join(found.withColumnRenamed("node", "row"), "row", "left").join(texts.select("row", "slots", "shingles"), "row")
+    torn = materialize(members.where("n > 2").join(apart.select("band", "i", "j").distinct(), ["band", "i", "j"], "left_semi"), "groups")
+    parted = torn.join(found.withColumnRenamed("node", "row"), "row", "left").join(among(texts.select("row", "slots", "shingles"), torn), "row")
     more = links_within(parted.select("band", "i", "j", "row", "slots", "shingles", F.coalesce("component", "row").alias("part")), missing_links)
     more = materialize(more.select("a", "b"), "links")
     return found if more.isEmpty() else components(held.unionByName(more))
@@ -260,7 +274,7 @@ def group(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame
     sketches = add_columns(rows, "_text", ["_key", "_version"], kinds, sketch).withColumn("row", F.monotonically_increasing_id())
     sketches = materialize(sketches, "sketches")
     names = materialize(sketches.where("copy is not null").groupBy("copy").agg(F.min("row").alias("text_row")), "texts")
-    texts = sketches.where("slots is not null").join(names.select(F.col("text_row").alias("row")), "row", "left_semi")
+    texts = among(sketches.where("slots is not null"), names.select(F.col("text_row").alias("row")))
     found = classes(texts)
     member = sketches.select("_key", "_version", "row", "copy").join(names, "copy", "left").join(found.withColumnRenamed("node", "text_row"), "text_row", "left")
     classed = materialize(member.select("_key", "_version", "row", F.coalesce("component", "text_row", "row").alias("class")), "classes")
