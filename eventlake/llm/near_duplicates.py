@@ -284,9 +284,10 @@ def group(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each group; among equal rows, one stays."""
-    stays = group(docs, text, key).where("stays").select(F.col(key).alias("_k"), F.col("_version").alias("_v"))
-    kept = docs.withColumn("_v2", F.xxhash64(text)).join(stays, F.col(key).eqNullSafe(F.col("_k")) & (F.col("_v2") == F.col("_v")), "left_semi")
-    return kept.dropDuplicates([key, "_v2"]).drop("_v2")
+    # Both steps go by one column of one type (a hash is never null), so the texts are shuffled once.
+    name = lambda key, version: F.struct(F.col(key).alias("key"), version.alias("version")).alias("_row")
+    stays = group(docs, text, key).where("stays").select(name(key, F.coalesce("_version", F.lit(0))))
+    return docs.withColumn("_row", name(key, F.xxhash64(text))).join(stays, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def document_groups(spark, folder: str) -> DataFrame:
