@@ -16,12 +16,18 @@ from eventlake.streaming import archive, cdn, liveness, status
 from eventlake.streaming.batches import start_batches
 from eventlake.streaming.sources import record_stream
 
-RECORD_FILE = "cdn_records.parquet"
+
+def _table(folder: str, name: str) -> str:
+    """The path of a table, which is one file or a folder of files.
+
+    It is a pattern because a stream takes a plain path for a folder.
+    """
+    return f"{folder.rstrip('/')}/{{{name}}}.parquet"
 
 
 def _records(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     use_utc(spark)
-    return record_stream(spark, "parquet", path=folder, file_glob=RECORD_FILE, max_files_per_trigger=max_files)
+    return record_stream(spark, "parquet", path=_table(folder, "cdn_records"), max_files_per_trigger=max_files)
 
 
 def run_domain_job(spark: SparkSession, records: DataFrame, store: str, checkpoint: str) -> DataFrame:
@@ -85,7 +91,7 @@ def stream_heartbeat_expiry_stream(spark: SparkSession, folder: str, store: str
     use_utc(spark)
     store = store or fresh_dir(spark, "expiry-store")
     checkpoint = checkpoint or fresh_dir(spark, "expiry-checkpoint")
-    beats = spark.readStream.schema(liveness.BEAT_SCHEMA).option("pathGlobFilter", "node_beat_records.parquet").parquet(folder)
+    beats = spark.readStream.schema(liveness.BEAT_SCHEMA).parquet(_table(folder, "node_beat_records"))
     liveness.start_heartbeat_expiry(spark, beats, store, checkpoint).awaitTermination()
     return liveness.expiry_store(store).read(spark)
 
@@ -95,6 +101,6 @@ def weblog_live_status_job(spark: SparkSession, folder: str, store: str | None =
     use_utc(spark)
     store = store or fresh_dir(spark, "status-store")
     checkpoint = checkpoint or fresh_dir(spark, "status-checkpoint")
-    lines = spark.readStream.schema("line string, log_day string").option("pathGlobFilter", "access_log.parquet").parquet(folder)
+    lines = spark.readStream.schema("line string, log_day string").parquet(_table(folder, "access_log"))
     status.start_status_job(lines, store, checkpoint).awaitTermination()
     return status.status_store(store).read(spark)

@@ -49,17 +49,28 @@ def overwrite_partitions(df: DataFrame, table: str, partition_col: str = "datest
 
 
 @contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Within the block, an overwrite replaces only the partitions it writes."""
-    key = "spark.sql.sources.partitionOverwriteMode"
+def _setting(spark: SparkSession, key: str, value: str):
     before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.set(key, before)
 
 
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, an overwrite replaces only the partitions it writes."""
+    return _setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+def many_partitions(spark: SparkSession):
+    """Within the block, shuffles keep all their partitions, also small ones.
+
+    For writes whose cost is the number of files, not the size of the rows.
+    """
+    return _setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 def append_table(df: DataFrame, table: str) -> DataFrame:
     """Append ``df`` to ``table``, creating it when absent; earlier rows stay."""
     df.write.format("parquet").mode("append").saveAsTable(table)

@@ -83,6 +83,17 @@ def test_stream_lines_and_archive(spark):
     assert_same(archived, expected)
 
 
+def test_minutes_are_archived_in_parallel_in_one_file_each(spark, tmp_path):
+    minute = F.timestamp_seconds(F.lit(1709251200) + F.pmod("id", F.lit(60)) * 60)
+    rows = spark.range(600).select(F.col("id").alias("record_offset"), F.lit(0).alias("topic_partition"), minute.alias("arrival_ts"), F.col("id").cast("string").alias("value"))
+    rows.write.parquet(str(tmp_path / "cdn_records.parquet"))
+    archived = S.stream_minute_archive(spark, str(tmp_path), str(tmp_path / "archive"), str(tmp_path / "ckpt"))
+    assert archived.count() == 600
+    files = [f for f in (tmp_path / "archive").rglob("part-*")]
+    assert len(files) == len({f.parent.name for f in files}) == 60
+    assert len({f.name.split("-")[1] for f in files}) > 4, "few tasks wrote all minutes"
+
+
 def _beats(spark, rows):
     """Heartbeats made up for a test: offset, second of arrival, node and second of the beat."""
     start = dt.datetime(2024, 3, 1)
