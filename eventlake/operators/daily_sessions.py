weblog_daily_sessions_job: read only stored sessions near the new hits

Symptom: Each daily run read and shuffled all stored sessions, so a run got dearer with every day stored.
Evidence: For 32 daily files with 80,787 lines in all, 350,000 rows (60 MB) were shuffled; with ten times the lines, 3.7 million rows (613 MB), most of them stored sessions that no new hit could change.
Fix: The first and last time of a file's sessions are noted while these are written, and stored sessions outside that span and the session gap are left out before the newest row of each is looked for.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1466 -> 1261 s, shuffle 6.29 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 8.54 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 176 -> 105 MB; at 6 GB of input CPU 4746 -> 3529 s, shuffle 37.22 -> 11.43 GB, spill 0.00 -> 0.00 GB, read 58.38 -> 50.81 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 671 -> 453 MB; with hot keys, at 1 GB of input CPU 1551 -> 1304 s, shuffle 6.29 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 8.54 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 176 -> 105 MB.

@@ -8,7 +8,7 @@ whose first hit changes gets another name; the old name is stored as gone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators import clickstream as cs
@@ -28,8 +28,13 @@ def session_store(path: str) -> KeyedStore:
 
 def add_file(store: KeyedStore, hits: DataFrame, file: str, gap_s: int = cs.SESSION_GAP_S) -> None:
     """Bring the sessions in ``store`` up to date with the valid ``hits`` of one ``file``, which counts once."""
-    new = materialize(cs.session_summaries(hits, gap_s), "new-sessions").withColumn("session", F.lit(None).cast("string"))
-    kept = store.read(hits.sparkSession).where("_n > 0")
+    times = Observation()
+    found = cs.session_summaries(hits, gap_s).observe(times, F.min("_from").alias("first"), F.max("_to").alias("last"))
+    new = materialize(found, "new-sessions").withColumn("session", F.lit(None).cast("string"))
+    # Only sessions near the time of these hits can change. A stored session never
+    # starts later or ends earlier in a newer row, so the newest row is among those read.
+    near = (F.col("_from") < F.lit(times.get["last"]) + gap_s) & (F.col("_to") > F.lit(times.get["first"]) - gap_s)
+    kept = store.read(hits.sparkSession, near).where("_n > 0")
     old = kept.join(new.select("remote_addr").distinct(), "remote_addr", "left_semi")
     by_start = Window.partitionBy("remote_addr").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
     parts = old.unionByName(new).withColumn("_opens", F.coalesce(F.col("_from") - F.max("_to").over(by_start) >= gap_s, F.lit(True)))

@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.sinks.tables import read_or_empty
@@ -39,10 +39,15 @@ class KeyedStore:
     key: tuple[str, ...]
     sums: tuple[str, ...] = ()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table as it is now; later writes do not change what was read."""
+    def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
+        """The table as it is now; later writes do not change what was read.
+
+        ``where`` leaves out rows before those of a key are brought together,
+        so files without such rows are skipped. Once it holds for a row of a
+        key, it must hold for all newer ones.
+        """
         names = [name for name, _ in self._manifest(spark)[1]]
-        return self._merged(spark, names).drop("_version")
+        return self._merged(spark, names, where).drop("_version")
 
     def write(self, rows: DataFrame, writer: str = "", batch: int | None = None) -> None:
         """Upsert ``rows``, or add them to the sums.
@@ -76,12 +81,13 @@ class KeyedStore:
         rows.write.parquet(f"{self.path}/rows/{name}")
         return name
 
-    def _merged(self, spark: SparkSession, names: list[str]) -> DataFrame:
+    def _merged(self, spark: SparkSession, names: list[str], where: Column | None = None) -> DataFrame:
         """The rows of some folders, one for each key."""
         columns = spark.createDataFrame([], self.schema).columns
         if not names:
             return spark.createDataFrame([], f"{self.schema}, _version bigint")
         rows = spark.read.schema(f"{self.schema}, _version bigint").parquet(*[f"{self.path}/rows/{name}" for name in names])
+        rows = rows if where is None else rows.where(where)
         if len(names) == 1:
             return rows
         others = [c for c in columns if c not in self.key]

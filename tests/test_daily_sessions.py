@@ -5,11 +5,14 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from eventlake.operators import clickstream as cs
 from eventlake.operators import daily_sessions as D
 from eventlake.operators.paths import frequent_paths
 from eventlake.plans import weblog as W
 from eventlake.plans import weblog_sql as S
+from eventlake.sinks.store import KeyedStore
 from tests.conftest import data_dir
 from tests.oracle import duck
 
@@ -42,6 +45,21 @@ def test_daily_runs_give_the_visits_of_all_files_at_once(spark, tmp_path):
         assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_a_run_reads_only_stored_sessions_near_its_hits(spark, tmp_path, monkeypatch):
+    found, read = [], KeyedStore.read
+    monkeypatch.setattr(KeyedStore, "read", lambda *args: found.append(read(*args)) or found[-1])
+    store = D.session_store(str(tmp_path / "sessions"))
+    # The third file has a late line that moves the start of the second file's session; the fourth has none.
+    files = [["2024-03-01 12:00"], ["2024-03-05 12:00"], ["2024-03-05 11:50", "2024-03-06 09:00"], []]
+    for n, times in enumerate(files):
+        rows = [("192.0.2.1", "-", time, "/", 200, 1, "-", "-", f"file {n}") for time in times]
+        hits = spark.createDataFrame(rows, SCHEMA.replace("time_local timestamp", "time_local string")).withColumn("time_local", F.col("time_local").cast("timestamp"))
+        D.add_file(store, hits, f"file {n}")
+    assert [frame.count() for frame in found] == [0, 0, 1, 0]
+    visits = D.stored_visits(store, spark).orderBy("in_time").selectExpr("date_format(in_time, 'dd HH:mm')", "page_visits").collect()
+    assert [tuple(v) for v in visits] == [("01 12:00", 1), ("05 11:50", 2), ("06 09:00", 1)]
+
+
 def test_frequent_paths_equal_a_count_of_all_runs(spark):
     draw = random.Random(6)
     sessions = [[draw.choice(["/a", "/b", "/c", "/A"]) for _ in range(draw.randint(1, 9))] for _ in range(80)] + [["/long"] * 12] * 3
