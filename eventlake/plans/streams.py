@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.session import fresh_dir, read_table, use_utc
-from eventlake.sinks.tables import read_or_empty
+from eventlake.sinks.tables import few_listing_tasks, read_or_empty
 from eventlake.streaming import archive, cdn, liveness, status
 from eventlake.streaming.batches import start_batches
 from eventlake.streaming.sources import record_stream
@@ -83,7 +83,8 @@ def stream_minute_archive(
     path = path or fresh_dir(spark, "minute-archive")
     checkpoint = checkpoint or fresh_dir(spark, "minute-archive-checkpoint")
     archive.start_minute_archive(_records(spark, folder), path, checkpoint, time_col).awaitTermination()
-    return spark.read.option("lineSep", "\n").text(path).select("folder", "value")
+    with few_listing_tasks(spark):
+        return spark.read.option("lineSep", "\n").text(path).select("folder", "value")
 
 
 def stream_heartbeat_expiry_stream(spark: SparkSession, folder: str, store: str | None = None, checkpoint: str | None = None) -> DataFrame:

@@ -71,6 +71,15 @@ def many_partitions(spark: SparkSession):
     return _setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+def few_listing_tasks(spark: SparkSession):
+    """Within the block, folders are listed by as many tasks as a shuffle has.
+
+    Spark would start a task for each of up to 10,000 folders, which costs
+    more than the listing.
+    """
+    return _setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def append_table(df: DataFrame, table: str) -> DataFrame:
     """Append ``df`` to ``table``, creating it when absent; earlier rows stay."""
     df.write.format("parquet").mode("append").saveAsTable(table)

@@ -94,6 +94,22 @@ def test_minutes_are_archived_in_parallel_in_one_file_each(spark, tmp_path):
     assert len({f.name.split("-")[1] for f in files}) > 4, "few tasks wrote all minutes"
 
 
+def test_folders_of_the_archive_are_listed_by_few_tasks(spark, tmp_path):
+    minute = F.timestamp_seconds(F.lit(1709251200) + F.col("id") * 60)
+    rows = spark.range(60).select(F.col("id").alias("record_offset"), F.lit(0).alias("topic_partition"), minute.alias("arrival_ts"), F.lit("x").alias("value"))
+    rows.write.parquet(str(tmp_path / "cdn_records.parquet"))
+    context = spark.sparkContext
+    context.setJobGroup("archive", "listing")
+    try:
+        archived = S.stream_minute_archive(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("archive") for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert archived.count() == 60
+
+
 def _beats(spark, rows):
     """Heartbeats made up for a test: offset, second of arrival, node and second of the beat."""
     start = dt.datetime(2024, 3, 1)
